@@ -9,6 +9,7 @@ per-frame colour clustering use Python, through Arrow-batched functions.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pyspark import cloudpickle
+
 from firewatch.functions.pixels import channel_sum, frame_is_valid, swap_first_and_third
 from firewatch.schemas import FRAME_KEY
 
@@ -28,6 +31,10 @@ MODEL_SIDE = 224
 # Largest lookup table (labels, palette) inlined into expressions.
 MAX_INLINE_ROWS = 100_000
 
+# Ship this module's functions to Python workers by value, so tasks run
+# even where the package is not installed on the executors.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def sampling_plan(frames: DataFrame, fraction: str = SAMPLE_FRACTION) -> DataFrame:
     """Per video: distinct frame count, target = max(1, floor(frames x
