@@ -1,0 +1,125 @@
+"""DuckDB SQL stating what several queries return, used to test them.
+
+``BRONZE`` re-derives bronze rows from the raw tables: the history plus every
+landed line that is a complete JSON object whose integers fit 32 bits, whose
+``timestamp`` is zoned ISO-8601 text and whose ``users`` is an array of
+objects. Each query's SQL is its own ``.sql`` file in ``sql/``, using the
+common table expressions defined here.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_INT_FIELDS = ["source_port", "destination_port", "bytes", "packets"]
+_TEXT_FIELDS = [
+    "source_ip", "destination_ip", "protocol", "action", "duration", "rule_name", "rule_id",
+    "policy_name", "firewall_name", "direction", "application", "user", "location",
+    "threat_level", "threat_description",
+]
+_EVENT_ORDER = [
+    "timestamp", "source_ip", "destination_ip", "source_port", "destination_port", "protocol", "action",
+    "bytes", "packets", "duration", "rule_name", "rule_id", "policy_name", "firewall_name", "direction",
+    "application", "user", "location", "threat_level", "threat_description", "users",
+]
+_USERS_TYPE = '[{"user_id":"VARCHAR","name":"VARCHAR","email":"VARCHAR","role":"VARCHAR","department":"VARCHAR"}]'
+_ISO = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+
+
+def _int_ok(f: str) -> str:
+    t = f"json_type(jv, '$.{f}')"
+    return (
+        f"(coalesce({t}, 'NULL') = 'NULL' OR ({t} IN ('BIGINT', 'UBIGINT') "
+        f"AND try_cast(json_extract_string(jv, '$.{f}') AS INTEGER) IS NOT NULL))"
+    )
+
+
+_GOOD = " AND ".join(
+    [
+        "jv IS NOT NULL",
+        "json_type(jv) = 'OBJECT'",
+        "starts_with(trim(value), '{')",
+        "ends_with(trim(value), '}')",
+        *[_int_ok(f) for f in _INT_FIELDS],
+        "(coalesce(json_type(jv, '$.timestamp'), 'NULL') = 'NULL' OR (json_type(jv, '$.timestamp') = 'VARCHAR'"
+        f" AND regexp_matches(json_extract_string(jv, '$.timestamp'), '{_ISO}')"
+        " AND try_cast(json_extract_string(jv, '$.timestamp') AS TIMESTAMPTZ) IS NOT NULL))",
+        "(coalesce(json_type(jv, '$.users'), 'NULL') = 'NULL' OR (json_type(jv, '$.users') = 'ARRAY'"
+        " AND coalesce(list_bool_and(list_transform(json_extract(jv, '$.users[*]'),"
+        " lambda u: coalesce(json_type(u), 'NULL') IN ('OBJECT', 'NULL'))), true)))",
+    ]
+)
+
+_LANDED_FIELDS = ",\n    ".join(
+    ["CAST(json_extract_string(jv, '$.timestamp') AS TIMESTAMPTZ) AS \"timestamp\""]
+    + [f"json_extract_string(jv, '$.{f}') AS \"{f}\"" for f in _TEXT_FIELDS]
+    + [f"CAST(json_extract_string(jv, '$.{f}') AS INTEGER) AS \"{f}\"" for f in _INT_FIELDS]
+    + [f"from_json(json_extract(jv, '$.users'), '{_USERS_TYPE}') AS users"]
+)
+
+_COLS = ", ".join(f'"{c}"' for c in _EVENT_ORDER)
+
+# Common table expressions: landing lines marked good or bad, landed events,
+# bronze (history plus landed events) with partition columns, and the
+# flattened user rows with parsed_date and the two rules.
+BRONZE = f"""
+landing_marked AS (
+  SELECT file_name, line_no, landed_at, value, jv, coalesce({_GOOD}, false) AS is_good
+  FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM fw_landing)
+),
+landed AS (
+  SELECT landed_at, {_LANDED_FIELDS}
+  FROM (SELECT landed_at, CASE WHEN is_good THEN jv END AS jv FROM landing_marked WHERE is_good)
+),
+bronze_raw AS (
+  SELECT {_COLS} FROM fw_events
+  UNION ALL
+  SELECT {_COLS} FROM landed
+),
+bronze AS (
+  SELECT *, strftime("timestamp" AT TIME ZONE 'UTC', '%m%d%Y') AS partition_date,
+         strftime("timestamp" AT TIME ZONE 'UTC', '%H') AS partition_hour
+  FROM bronze_raw
+),
+flat AS (
+  SELECT u.user_id, u.name, u.email, u.role, u.department, b.* EXCLUDE (users),
+         CASE WHEN regexp_matches(b.partition_date, '^[0-9]{{8}}$')
+              THEN CAST(try_strptime(b.partition_date, '%m%d%Y') AS DATE) END AS parsed_date
+  FROM bronze b, unnest(b.users) AS t(u)
+),
+flat_checked AS (
+  SELECT *, parsed_date IS NOT NULL AS date_ok,
+         coalesce(source_port > 0 AND source_port <= 9999999999, false) AS port_ok
+  FROM flat
+),
+silver AS (
+  SELECT * EXCLUDE (date_ok, port_ok) FROM flat_checked WHERE date_ok AND port_ok
+),
+current_devices AS (
+  SELECT * EXCLUDE (r) FROM (
+    SELECT *, rank() OVER (PARTITION BY firewall_name ORDER BY last_updated_date DESC NULLS LAST) AS r
+    FROM fw_devices) WHERE r = 1
+),
+enriched AS (
+  SELECT s.*, d.firewall_vendor, d.firewall_vendor_version, d.last_updated_date, d.do_not_use_after_date
+  FROM silver s LEFT JOIN current_devices d ON s.firewall_name = d.firewall_name
+),
+hourly AS (
+  SELECT location, partition_date, partition_hour, count(*) AS threat_description
+  FROM enriched WHERE threat_description = 'Suspicious Activity Detected'
+  GROUP BY ALL
+)"""
+
+_DIR = Path(__file__).with_name("sql")
+
+
+def _load() -> dict[str, str]:
+    out = {}
+    for path in sorted(_DIR.glob("*.sql")):
+        body = path.read_text()
+        out[path.stem] = f"WITH {BRONZE}\n{body}" if "-- uses: bronze" in body else body
+    return out
+
+
+# Query name -> DuckDB SQL over the input tables registered as views.
+ORACLE_SQL = _load()
