@@ -71,17 +71,21 @@ def block_rate_sliding(events: DataFrame, length: str = "1 hour", slide: str = "
     )
 
 
-def source_sessions(events: DataFrame, gap: str = "10 minutes") -> DataFrame:
-    """Sessions per source address: events less than ``gap`` apart share a
-    session; it ends ``gap`` after its last event."""
+def source_sessions(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
+    """Sessions per source address: an event less than ``gap_minutes`` after
+    the previous one continues its session; the session ends ``gap_minutes``
+    after its last event. Spark joins session windows that merely touch, so
+    the window gap is one microsecond (the timestamp precision) shorter and
+    the end is moved back by it."""
+    gap_us = gap_minutes * 60_000_000 - 1
     return (
         events.filter(F.col("timestamp").isNotNull() & F.col("source_ip").isNotNull())
-        .groupBy("source_ip", F.session_window("timestamp", gap).alias("s"))
+        .groupBy("source_ip", F.session_window("timestamp", f"{gap_us} microseconds").alias("s"))
         .agg(F.count(F.lit(1)).alias("events"), F.sum(F.col("bytes").cast("long")).alias("bytes_total"))
         .select(
             "source_ip",
             F.col("s.start").alias("session_start"),
-            F.col("s.end").alias("session_end"),
+            (F.col("s.end") + F.expr("INTERVAL 1 MICROSECOND")).alias("session_end"),
             "events",
             "bytes_total",
         )
