@@ -41,13 +41,21 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
+    """Rows clustered by the partition columns, so each partition folder gets
+    few, evenly sized files. The explicit count (the session's shuffle
+    partitions) keeps write parallelism when the data is small; adaptive
+    execution still splits a skewed partition value across tasks."""
+    if not by:
+        return df
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", n, *by)
+
+
 def append_table(df: DataFrame, path: str, by: tuple[str, ...] | list[str] = ()) -> None:
-    """Append to a table, creating it on first use. Rows are rebalanced on the
-    partition columns first so each partition gets evenly sized files, with
-    skewed partitions split by adaptive execution."""
+    """Append to a table, creating it on first use."""
     by = list(by)
-    out = df.hint("rebalance", *by) if by else df
-    writer = out.write.mode("append")
+    writer = _rebalanced(df, by).write.mode("append")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
@@ -56,8 +64,7 @@ def append_table(df: DataFrame, path: str, by: tuple[str, ...] | list[str] = ())
 def overwrite_table(df: DataFrame, path: str, by: tuple[str, ...] | list[str] = ()) -> None:
     """Replace a table (or one increment directory) with ``df``."""
     by = list(by)
-    out = df.hint("rebalance", *by) if by else df
-    writer = out.write.mode("overwrite")
+    writer = _rebalanced(df, by).write.mode("overwrite")
     if by:
         writer = writer.partitionBy(*by)
     writer.parquet(path)
