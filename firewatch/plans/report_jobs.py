@@ -153,3 +153,22 @@ def host_contact_components(spark: SparkSession, folder: str) -> DataFrame:
 def host_rank(spark: SparkSession, folder: str) -> DataFrame:
     checkpoint_root(spark)
     return G.host_rank(bronze_rows(spark, folder))
+
+
+def threat_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """Train on the history, predict the level of every good landed line."""
+    from firewatch.operators.models import predict_threat_level, train_threat_level_model
+
+    events, lines, _ = _inputs(spark, folder)
+    model = train_threat_level_model(events)
+    return predict_threat_level(model, L.good_events(lines, extra=["file_name", "line_no"]), ["file_name", "line_no"])
+
+
+def traffic_anomaly_detector(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every good landed line against its source's traffic history."""
+    from firewatch.operators.models import score_traffic
+
+    events, lines, _ = _inputs(spark, folder)
+    new = L.good_events(lines, extra=["file_name", "line_no"])
+    keep = ["file_name", "line_no", "source_ip", "timestamp", "bytes", "packets"]
+    return score_traffic(events, new, keep)
