@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 from firewatch.functions.columns import MAX_SOURCE_PORT, parse_partition_date, port_in_range
 
 
+# Names of the two validation rules, in reporting order.
+RULE_NAMES = ["valid_partition_date", "valid_source_port"]
+
+
 def default_rules(max_port: int = MAX_SOURCE_PORT) -> list[tuple[str, Column]]:
     """The two named rules, in reporting order. A NULL result fails."""
     return [

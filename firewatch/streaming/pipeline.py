@@ -33,13 +33,13 @@ from firewatch.functions.columns import partition_date_of, partition_hour_of
 from firewatch.operators.devices import enrich_with_devices, latest_devices
 from firewatch.operators.flatten import flatten_users_outer
 from firewatch.operators.gold import hourly_described_events
-from firewatch.operators.quality import default_rules, expect_or_drop, failure_metrics
+from firewatch.operators.quality import RULE_NAMES, expect_or_drop, failure_metrics
 from firewatch.schemas import EVENT_COLUMNS, HOURLY_GOLD_SCHEMA
 from firewatch.sources.tables import overwrite_table, read_table, table_exists
 from firewatch.streaming.bronze import MAX_FILES_PER_TRIGGER
 
 CORRUPT = "_corrupt_record"
-EXPECTATIONS = [name for name, _ in default_rules()]
+EXPECTATIONS = RULE_NAMES
 
 
 @dataclass(frozen=True)
