@@ -8,9 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1% keeps 95% of
-# estimates within about 2% of the truth.
-DISTINCT_RSD = 0.01
+# Relative standard deviation of the distinct-count sketch: 2% keeps about 99%
+# of estimates within 5% of the truth.
+DISTINCT_RSD = 0.02
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 

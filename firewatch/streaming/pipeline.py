@@ -24,6 +24,7 @@ import json
 import time
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,13 +69,17 @@ def _ordered_event_schema(inferred: T.StructType) -> T.StructType:
     return T.StructType(known + sorted(by_name.values(), key=lambda f: f.name))
 
 
-def landing_schema(spark: SparkSession, landing: str, layout: StreamLayout) -> T.StructType:
+def landing_schema(spark: SparkSession, landing: str, layout: StreamLayout) -> T.StructType | None:
     """The raw table's schema: inferred from the landed files on the first
-    run, then read back from the job's state on every later run."""
+    run that finds any, then read back from the job's state on every later
+    run. None while nothing has landed."""
     if table_exists(spark, layout.schema_file):
         text = spark.read.parquet(layout.schema_file).first()[0]
         return T.StructType.fromJson(json.loads(text))
-    inferred = spark.read.option("recursiveFileLookup", "true").json(landing).schema
+    try:
+        inferred = spark.read.option("recursiveFileLookup", "true").json(landing).schema
+    except AnalysisException:
+        return None
     schema = _ordered_event_schema(inferred)
     spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode(
         "overwrite"
@@ -169,6 +174,8 @@ def run_streaming_pipeline(
     expectation during this run (also appended to the job's state)."""
     layout = StreamLayout(root)
     schema = landing_schema(spark, landing, layout)
+    if schema is None:
+        return {name: 0 for name in EXPECTATIONS}
     _run(bronze_raw_stream(spark, landing, schema), layout, "bronze_raw")
 
     _run(with_event_time(_stream_table(spark, layout, "bronze_raw", schema)), layout, "bronze")
@@ -215,4 +222,7 @@ def refresh_gold(spark: SparkSession, layout: StreamLayout) -> None:
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, StreamLayout(root).table("gold"), HOURLY_GOLD_SCHEMA)
+    path = StreamLayout(root).table("gold")
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], HOURLY_GOLD_SCHEMA)
+    return read_table(spark, path, HOURLY_GOLD_SCHEMA)
