@@ -53,9 +53,10 @@ def zoned_iso_timestamp(text: Column | str) -> Column:
 
 def is_suspicious(description: Column | str) -> Column:
     """Exact match of the suspicious-activity description (case and spaces
-    matter; NULL is not suspicious)."""
+    matter). NULL descriptions give NULL, which a filter drops; kept as a
+    plain equality so Parquet scans can push it down."""
     description = F.col(description) if isinstance(description, str) else description
-    return F.coalesce(description == F.lit(SUSPICIOUS), F.lit(False))
+    return description == F.lit(SUSPICIOUS)
 
 
 def week_start(d: Column | str) -> Column:
