@@ -1,4 +1,4 @@
-"""Helpers for comparing Spark results with DuckDB reference results as
+"""Helpers for comparing Spark results with DuckDB results as
 multisets of rows."""
 
 from __future__ import annotations

@@ -1,11 +1,11 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that
+"""Each query with expected-result SQL returns the same rows as DuckDB running that
 SQL over the same tables."""
 
 import pytest
 
 from compare import duckdb_views, same_rows
 from firewatch.plans import frame_jobs, report_jobs, threat_jobs
-from firewatch.plans.reference_sql import ORACLE_SQL
+from firewatch.plans.expected_sql import ORACLE_SQL
 
 JOBS = {}
 for module in (threat_jobs, report_jobs, frame_jobs):
@@ -15,14 +15,14 @@ for module in (threat_jobs, report_jobs, frame_jobs):
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_matches_reference_sql(spark, small, name):
+def test_matches_expected_sql(spark, small, name):
     assert name in JOBS, f"no job named {name}"
     ok, msg = same_rows(JOBS[name](spark, small), duckdb_views(small), ORACLE_SQL[name])
     assert ok, msg
 
 
 @pytest.mark.parametrize("name", ["rule_hit_counts", "silver_quarantine", "landing_bad_records", "dominant_color"])
-def test_matches_reference_sql_on_odd_rows(spark, data_dir, name):
+def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     import os
 
     folder = os.path.join(data_dir, "odd")
