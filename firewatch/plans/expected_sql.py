@@ -59,55 +59,102 @@ _LANDED_FIELDS = ",\n    ".join(
 
 _COLS = ", ".join(f'"{c}"' for c in _EVENT_ORDER)
 
+_STREAM_USERS_TYPE = (
+    '[{"city":"VARCHAR","department":"VARCHAR","email":"VARCHAR","location":"VARCHAR",'
+    '"name":"VARCHAR","role":"VARCHAR","user_id":"VARCHAR"}]'
+)
+_STREAM_FIELDS = ",\n    ".join(
+    ["try_cast(json_extract_string(jv, '$.timestamp') AS TIMESTAMPTZ) AS \"timestamp\""]
+    + [
+        f"try_cast(json_extract_string(jv, '$.{f}') AS BIGINT) AS \"{f}\""
+        if f in _INT_FIELDS
+        else f"json_extract_string(jv, '$.{f}') AS \"{f}\""
+        for f in _EVENT_ORDER[1:-1]
+    ]
+    + [f"from_json(json_extract(jv, '$.users'), '{_STREAM_USERS_TYPE}') AS users",
+       "json_extract_string(jv, '$.sensor_build') AS sensor_build"]
+)
+_PARTS = (
+    "strftime(\"timestamp\" AT TIME ZONE 'UTC', '%m%d%Y') AS partition_date, "
+    "strftime(\"timestamp\" AT TIME ZONE 'UTC', '%H') AS partition_hour"
+)
+_DATE_OK = "regexp_matches(partition_date, '^[0-9]{8}$') AND try_strptime(partition_date, '%m%d%Y') IS NOT NULL"
+
+
+def _silver_chain(src: str, sfx: str) -> str:
+    """Flattened rows, rule results, silver and enriched rows over ``src``."""
+    return f"""
+flat{sfx} AS (
+  SELECT u.user_id, u.name, u.email, u.role, u.department, b.* EXCLUDE (users),
+         CASE WHEN regexp_matches(b.partition_date, '^[0-9]{{{{8}}}}$')
+              THEN CAST(try_strptime(b.partition_date, '%m%d%Y') AS DATE) END AS parsed_date
+  FROM {src} b, unnest(b.users) AS t(u)
+),
+flat_checked{sfx} AS (
+  SELECT *, parsed_date IS NOT NULL AS date_ok,
+         coalesce(source_port > 0 AND source_port <= 9999999999, false) AS port_ok
+  FROM flat{sfx}
+),
+silver{sfx} AS (
+  SELECT * EXCLUDE (date_ok, port_ok) FROM flat_checked{sfx} WHERE date_ok AND port_ok
+),
+enriched{sfx} AS (
+  SELECT s.*, d.firewall_vendor, d.firewall_vendor_version, d.last_updated_date, d.do_not_use_after_date
+  FROM silver{sfx} s LEFT JOIN current_devices d ON s.firewall_name = d.firewall_name
+)""".replace("{{8}}", "{8}")
+
+
 # Common table expressions: landing lines marked good or bad, landed events,
-# bronze (history plus landed events) with partition columns, and the
-# flattened user rows with parsed_date and the two rules.
+# bronze (history plus landed events) with partition columns, the silver
+# chain over it (and over the rows an incremental second load reads), and
+# the streaming chain over lines inferred from the JSON itself.
 BRONZE = f"""
 landing_marked AS (
   SELECT file_name, line_no, landed_at, value, jv, coalesce({_GOOD}, false) AS is_good
   FROM (SELECT *, CASE WHEN json_valid(value) THEN value END AS jv FROM fw_landing)
 ),
 landed AS (
-  SELECT landed_at, {_LANDED_FIELDS}
-  FROM (SELECT landed_at, CASE WHEN is_good THEN jv END AS jv FROM landing_marked WHERE is_good)
+  SELECT file_name, line_no, landed_at, {_LANDED_FIELDS}
+  FROM (SELECT file_name, line_no, landed_at, CASE WHEN is_good THEN jv END AS jv FROM landing_marked WHERE is_good)
 ),
-bronze_raw AS (
-  SELECT {_COLS} FROM fw_events
+history_b AS (SELECT {_COLS}, {_PARTS} FROM fw_events),
+landed_b AS (SELECT {_COLS}, {_PARTS} FROM landed),
+bronze AS (SELECT * FROM history_b UNION ALL SELECT * FROM landed_b),
+bronze_incr AS (
+  SELECT * FROM history_b
   UNION ALL
-  SELECT {_COLS} FROM landed
-),
-bronze AS (
-  SELECT *, strftime("timestamp" AT TIME ZONE 'UTC', '%m%d%Y') AS partition_date,
-         strftime("timestamp" AT TIME ZONE 'UTC', '%H') AS partition_hour
-  FROM bronze_raw
-),
-flat AS (
-  SELECT u.user_id, u.name, u.email, u.role, u.department, b.* EXCLUDE (users),
-         CASE WHEN regexp_matches(b.partition_date, '^[0-9]{{8}}$')
-              THEN CAST(try_strptime(b.partition_date, '%m%d%Y') AS DATE) END AS parsed_date
-  FROM bronze b, unnest(b.users) AS t(u)
-),
-flat_checked AS (
-  SELECT *, parsed_date IS NOT NULL AS date_ok,
-         coalesce(source_port > 0 AND source_port <= 9999999999, false) AS port_ok
-  FROM flat
-),
-silver AS (
-  SELECT * EXCLUDE (date_ok, port_ok) FROM flat_checked WHERE date_ok AND port_ok
+  SELECT * FROM landed_b WHERE "timestamp" > (SELECT max("timestamp") FROM fw_events)
 ),
 current_devices AS (
   SELECT * EXCLUDE (r) FROM (
     SELECT *, rank() OVER (PARTITION BY firewall_name ORDER BY last_updated_date DESC NULLS LAST) AS r
     FROM fw_devices) WHERE r = 1
-),
-enriched AS (
-  SELECT s.*, d.firewall_vendor, d.firewall_vendor_version, d.last_updated_date, d.do_not_use_after_date
-  FROM silver s LEFT JOIN current_devices d ON s.firewall_name = d.firewall_name
-),
+),{_silver_chain("bronze", "")},{_silver_chain("bronze_incr", "_incr")},
 hourly AS (
   SELECT location, partition_date, partition_hour, count(*) AS threat_description
   FROM enriched WHERE threat_description = 'Suspicious Activity Detected'
   GROUP BY ALL
+),
+stream_bronze AS (
+  SELECT *, {_PARTS} FROM (
+    SELECT {_STREAM_FIELDS}
+    FROM (SELECT jv FROM landing_marked WHERE json_type(jv) = 'OBJECT'))
+),
+stream_flat AS (
+  SELECT b.*, u.user_id AS user_id, u.name AS user_name, u.email AS user_email, u.role AS user_role,
+         u.department AS user_department, u.city AS user_city, u.location AS user_location,
+         coalesce({_DATE_OK}, false) AS date_ok,
+         coalesce(b.source_port > 0 AND b.source_port <= 9999999999, false) AS port_ok
+  FROM stream_bronze b, unnest(CASE WHEN len(b.users) > 0 THEN b.users ELSE [NULL] END) AS t(u)
+),
+stream_silver AS (SELECT * EXCLUDE (date_ok, port_ok) FROM stream_flat WHERE date_ok AND port_ok),
+stream_enriched AS (
+  SELECT s.*, d.firewall_vendor, d.firewall_vendor_version
+  FROM stream_silver s LEFT JOIN current_devices d ON s.firewall_name = d.firewall_name
+),
+stream_gold AS (
+  SELECT location, partition_date, partition_hour, CAST(count(threat_description) AS BIGINT) AS threat_description
+  FROM stream_enriched GROUP BY ALL
 )"""
 
 _DIR = Path(__file__).with_name("sql")
@@ -117,7 +164,14 @@ def _load() -> dict[str, str]:
     out = {}
     for path in sorted(_DIR.glob("*.sql")):
         body = path.read_text()
-        out[path.stem] = f"WITH {BRONZE}\n{body}" if "-- uses: bronze" in body else body
+        if "-- uses: bronze" in body:
+            lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+            query = "\n".join(lines).strip()
+            if query.upper().startswith("WITH "):
+                body = f"WITH {BRONZE},\n{query[5:]}"
+            else:
+                body = f"WITH {BRONZE}\n{query}"
+        out[path.stem] = body
     return out
 
 
