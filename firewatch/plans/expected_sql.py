@@ -157,6 +157,59 @@ stream_gold AS (
   FROM stream_enriched GROUP BY ALL
 )"""
 
+# Common table expressions of the frame-tagging job: sampling plan, sampled
+# keys, top-5 labels, flags, detections, dominant colours and their names.
+FRAMES = """
+plan AS (
+  SELECT video_id, frames, target, frames // target AS step FROM (
+    SELECT video_id, frames, greatest(1, CAST(floor(frames * 5 / 100) AS BIGINT)) AS target FROM (
+      SELECT video_id, CAST(count(DISTINCT frame_idx) AS BIGINT) AS frames FROM video_frames GROUP BY video_id))
+),
+sampled_keys AS (
+  SELECT DISTINCT f.video_id, f.frame_idx FROM video_frames f JOIN plan p USING (video_id) WHERE f.frame_idx % p.step = 0
+),
+scored AS (SELECT DISTINCT video_id, frame_idx, scores FROM frame_scores WHERE scores IS NOT NULL),
+class_scores AS (
+  SELECT video_id, frame_idx, CAST(generate_subscripts(scores, 1) - 1 AS INTEGER) AS class_id, unnest(scores) AS score FROM scored
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY video_id, frame_idx
+    ORDER BY CASE WHEN score IS NULL THEN 2 WHEN isnan(score) THEN 0 ELSE 1 END, score DESC, class_id) AS rank
+  FROM class_scores
+),
+top5 AS (
+  SELECT r.video_id, r.frame_idx, CAST(r.rank AS INTEGER) AS rank, r.class_id, l.label, r.score
+  FROM ranked r LEFT JOIN class_labels l USING (class_id) WHERE r.rank <= 5
+),
+flags AS (
+  SELECT s.video_id, s.frame_idx,
+         coalesce(bool_or(t.label = 'person'), false) AS person_detected,
+         coalesce(bool_or(t.label = 'ice_cream'), false) AS ice_cream_detected
+  FROM scored s LEFT JOIN top5 t USING (video_id, frame_idx) GROUP BY ALL
+),
+detections AS (
+  SELECT k.video_id, k.frame_idx, f.person_detected, f.ice_cream_detected
+  FROM sampled_keys k LEFT JOIN flags f USING (video_id, frame_idx)
+),
+dominant AS (
+  SELECT DISTINCT video_id, frame_idx,
+         CAST(list_sum(list_filter(pixels, lambda x, i: i % 3 = 0)) // (height * width) AS INTEGER) AS r,
+         CAST(list_sum(list_filter(pixels, lambda x, i: i % 3 = 2)) // (height * width) AS INTEGER) AS g,
+         CAST(list_sum(list_filter(pixels, lambda x, i: i % 3 = 1)) // (height * width) AS INTEGER) AS b
+  FROM video_frames
+  WHERE pixels IS NOT NULL AND len(pixels) = height * width * 3 AND height * width > 0
+),
+named AS (
+  SELECT video_id, frame_idx, r, g, b, color_name FROM (
+    SELECT d.*, p.name AS color_name, row_number() OVER (PARTITION BY d.video_id, d.frame_idx
+      ORDER BY (d.r - p.r) * (d.r - p.r) + (d.g - p.g) * (d.g - p.g) + (d.b - p.b) * (d.b - p.b), p.ordinal DESC) AS rn
+    FROM dominant d, color_palette p) WHERE rn = 1
+),
+coloured AS (
+  SELECT d.*, CASE WHEN d.ice_cream_detected THEN n.color_name END AS color_name
+  FROM detections d LEFT JOIN named n USING (video_id, frame_idx)
+)"""
+
 _DIR = Path(__file__).with_name("sql")
 
 
@@ -164,13 +217,14 @@ def _load() -> dict[str, str]:
     out = {}
     for path in sorted(_DIR.glob("*.sql")):
         body = path.read_text()
-        if "-- uses: bronze" in body:
-            lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
-            query = "\n".join(lines).strip()
-            if query.upper().startswith("WITH "):
-                body = f"WITH {BRONZE},\n{query[5:]}"
-            else:
-                body = f"WITH {BRONZE}\n{query}"
+        for marker, ctes in (("-- uses: bronze", BRONZE), ("-- uses: frames", FRAMES)):
+            if marker in body:
+                lines = [ln for ln in body.splitlines() if not ln.startswith("--")]
+                query = "\n".join(lines).strip()
+                if query.upper().startswith("WITH "):
+                    body = f"WITH {ctes},\n{query[5:]}"
+                else:
+                    body = f"WITH {ctes}\n{query}"
         out[path.stem] = body
     return out
 

@@ -4,11 +4,11 @@ SQL over the same tables."""
 import pytest
 
 from compare import duckdb_views, same_rows
-from firewatch.plans import frame_jobs, report_jobs, threat_jobs
+from firewatch.plans import frame_jobs, report_jobs, stream_jobs, threat_jobs
 from firewatch.plans.expected_sql import ORACLE_SQL
 
 JOBS = {}
-for module in (threat_jobs, report_jobs, frame_jobs):
+for module in (threat_jobs, report_jobs, frame_jobs, stream_jobs):
     for name in ORACLE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
@@ -21,7 +21,11 @@ def test_matches_expected_sql(spark, small, name):
     assert ok, msg
 
 
-@pytest.mark.parametrize("name", ["rule_hit_counts", "silver_quarantine", "landing_bad_records", "dominant_color"])
+@pytest.mark.parametrize(
+    "name",
+    ["rule_hit_counts", "silver_quarantine", "landing_bad_records", "dominant_color", "landing_extra_keys",
+     "streaming_silver_expect", "duplicate_events", "top_k_labels", "detect_labels_and_color", "expired_device_events"],
+)
 def test_matches_expected_sql_on_odd_rows(spark, data_dir, name):
     import os
 
