@@ -54,10 +54,13 @@ def sampled_keys(frames: DataFrame, plan: DataFrame | None = None) -> DataFrame:
 
 
 def sample_frames(frames: DataFrame, plan: DataFrame | None = None) -> DataFrame:
-    """Whole rows of the sampled frames, one per key. Pixels travel only for
-    sampled frames: the key set is chosen first and the frames semi-joined."""
-    keys = sampled_keys(frames, plan)
-    return frames.join(keys, FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
+    """Whole rows of the sampled frames, one per key. Frames meet the plan
+    (one small row per video) and are filtered where they are read, so only
+    sampled frames' pixels reach the de-duplicating shuffle."""
+    plan = plan if plan is not None else sampling_plan(frames)
+    steps = plan.select("video_id", "step")
+    sampled = frames.join(steps, "video_id").filter(F.col("frame_idx") % F.col("step") == 0)
+    return sampled.select(*frames.columns).dropDuplicates(FRAME_KEY)
 
 
 def bgr_to_rgb(frames: DataFrame) -> DataFrame:
@@ -345,7 +348,9 @@ CLUSTER_SCHEMA = T.StructType(
 def color_clusters(frames: DataFrame, k: int = 3) -> DataFrame:
     """Per valid frame, ``k`` colour clusters (fewer if the frame has fewer
     distinct colours): centre and pixel count, largest first. Each frame is
-    clustered independently inside the task holding its row."""
+    clustered independently inside the task holding its row; copies of a
+    frame give identical clusters, so only the small cluster rows are
+    de-duplicated and pixel arrays never cross a shuffle."""
 
     def cluster(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
@@ -359,5 +364,6 @@ def color_clusters(frames: DataFrame, k: int = 3) -> DataFrame:
                     rows.append((vid, idx, j, float(cen[0]), float(cen[1]), float(cen[2]), int(size)))
             yield pd.DataFrame(rows, columns=CLUSTER_SCHEMA.fieldNames())
 
-    valid = frames.filter(frame_is_valid()).dropDuplicates(FRAME_KEY)
-    return valid.select(*FRAME_KEY, "pixels").mapInPandas(cluster, CLUSTER_SCHEMA)
+    valid = frames.filter(frame_is_valid())
+    clusters = valid.select(*FRAME_KEY, "pixels").mapInPandas(cluster, CLUSTER_SCHEMA)
+    return clusters.dropDuplicates(FRAME_KEY + ["cluster"])
