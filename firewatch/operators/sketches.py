@@ -46,12 +46,20 @@ def approx_bytes_quantiles(bronze: DataFrame) -> DataFrame:
 
 def heavy_sources(bronze: DataFrame, share: float = 0.01) -> DataFrame:
     """Source addresses with more than ``share`` of all events that name a
-    source, with their counts. Counts are combined map-side per address
-    before the shuffle, so the result is exact; the total is one scalar."""
-    named = bronze.filter(F.col("source_ip").isNotNull())
+    source, with exact counts.
+
+    A one-pass frequent-items sketch (at most 2 / ``share`` counters per
+    partition) yields every address above half the threshold, possibly with
+    some false candidates; only those candidates are then counted exactly, so
+    the final shuffle carries a few hundred keys, never every address."""
+    named = bronze.select("source_ip").filter(F.col("source_ip").isNotNull())
     total = named.count()
+    if total == 0:
+        return named.groupBy("source_ip").agg(F.count(F.lit(1)).alias("events"))
+    candidates = named.stat.freqItems(["source_ip"], support=share / 2).first()[0]
     return (
-        named.groupBy("source_ip")
+        named.filter(F.col("source_ip").isin(list(candidates)))
+        .groupBy("source_ip")
         .agg(F.count(F.lit(1)).alias("events"))
         .filter(F.col("events") > F.lit(total * share))
     )
