@@ -15,7 +15,9 @@ def test_distinct_sources_within_error(spark, data_dir):
     keys = ["location", "partition_date", "partition_hour"]
     est = S.approx_distinct_sources_hourly(bronze)
     exact = bronze.groupBy(*keys).agg(F.count_distinct("source_ip").alias("exact"))
-    rows = est.join(exact, keys, "full").collect()
+    cond = [est[k].eqNullSafe(exact[k]) for k in keys]
+    rows = est.join(exact, cond, "full").select("sources", "exact").collect()
+    assert all(r.sources is not None and r.exact is not None for r in rows)
     errs = [abs(r.sources - r.exact) / r.exact if r.exact else float(r.sources != 0) for r in rows]
     assert sum(e <= 0.05 for e in errs) >= 0.95 * len(errs)
     assert max(errs) <= 0.15
