@@ -1,31 +1,37 @@
 """Approximate aggregates with bounded error, built on Spark's mergeable
-sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles). Sketches are combined map-side, so each shuffle carries one small
-sketch per group and partition rather than the rows themselves."""
+sketches (DataSketches HLL for distinct counts, Greenwald-Khanna summaries for
+quantiles, a frequent-items summary for heavy hitters). Sketches are combined
+map-side, so each shuffle carries one small sketch per group and partition
+rather than the rows themselves."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 2% keeps about 99%
-# of estimates within 5% of the truth.
-DISTINCT_RSD = 0.02
+# log2 of the distinct-count sketch's register count: 2^14 registers give a
+# relative standard error of about 0.8%. Small groups are held as exact
+# lists of 26-bit hash coupons, so their counts are exact in practice.
+DISTINCT_LG_K = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 
 
+def _distinct(col: str):
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, DISTINCT_LG_K))
+
+
 def approx_distinct_sources_hourly(bronze: DataFrame) -> DataFrame:
     """Estimated distinct source addresses per location, date and hour."""
     return bronze.groupBy("location", "partition_date", "partition_hour").agg(
-        F.approx_count_distinct("source_ip", DISTINCT_RSD).alias("sources")
+        _distinct("source_ip").alias("sources")
     )
 
 
 def approx_distinct_users_daily(silver: DataFrame) -> DataFrame:
     """Estimated distinct users per firewall and parsed date."""
     return silver.groupBy("firewall_name", "parsed_date").agg(
-        F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users")
+        _distinct("user_id").alias("users")
     )
 
 
