@@ -27,6 +27,9 @@ from firewatch.sources import landing as L
 from firewatch.sources.tables import Bookmark, max_event_time, read_input, read_table
 from firewatch.streaming.bronze import ingest_available
 
+# Catalog name under which the ingest registers the bronze table.
+BRONZE_TABLE = "firewall_bronze"
+
 # Files landed before this instant form the first delivery in restart jobs.
 FIRST_DELIVERY_END = dt.datetime(2024, 6, 4, 0, 0, 0)
 
@@ -67,7 +70,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = batch.BatchLayout(ws)
     ingest_available(spark, f"{ws}/landing", layout.bronze, layout.landing_errors, layout.bronze_checkpoint,
-                     table_name=None)
+                     table_name=BRONZE_TABLE)
     return batch.read_bronze(spark, layout)
 
 

@@ -73,14 +73,28 @@ def overwrite_table(df: DataFrame, path: str, by: tuple[str, ...] | list[str] =
 def register_table(
     spark: SparkSession, name: str, path: str, schema: T.StructType, by: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
-    """Expose existing Parquet files as a named catalog table, recover its
-    partitions and return its ``DESCRIBE EXTENDED`` output."""
+    """Expose stored Parquet files under ``name`` and return the
+    ``DESCRIBE EXTENDED`` output.
+
+    A plain partitioned folder becomes an external catalog table whose
+    partitions are then recovered. A streaming sink's folder is only readable
+    through its commit log, for which the catalog re-infers the schema (and
+    would read ``01`` partitions as integers), so it is exposed as a session
+    view with the declared schema instead."""
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
     part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+    spark.sql(f"DROP VIEW IF EXISTS {name}")
     spark.sql(f"DROP TABLE IF EXISTS {name}")
     spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{path}'")
-    if by:
-        spark.catalog.recoverPartitions(name)
+    declared = [(f.name, f.dataType.simpleString()) for f in schema.fields]
+    registered = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
+    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
+    if registered == declared and partitions == list(by):
+        if by:
+            spark.catalog.recoverPartitions(name)
+    else:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        read_table(spark, path, schema).createOrReplaceTempView(name)
     return spark.sql(f"DESCRIBE EXTENDED {name}")
 
 
