@@ -35,7 +35,7 @@ from firewatch.operators.devices import enrich_with_devices, latest_devices
 from firewatch.operators.flatten import flatten_users_outer
 from firewatch.operators.gold import hourly_described_events
 from firewatch.operators.quality import RULE_NAMES, expect_or_drop, failure_metrics
-from firewatch.schemas import EVENT_COLUMNS, HOURLY_GOLD_SCHEMA
+from firewatch.schemas import EVENT_COLUMNS, HOURLY_GOLD_SCHEMA, USER_FIELDS
 from firewatch.sources.tables import overwrite_table, read_table, table_exists
 from firewatch.streaming.bronze import MAX_FILES_PER_TRIGGER
 
@@ -62,10 +62,36 @@ class StreamLayout:
         return f"{self.root}/_state/expectation_drops"
 
 
+# How JSON inference types the known event fields: whole numbers as bigint,
+# everything else as text, users as an array of objects of text fields.
+_INFERRED_INTS = {"source_port", "destination_port", "bytes", "packets"}
+
+
+def _known_field(name: str) -> T.StructField:
+    if name == "users":
+        return T.StructField(name, T.ArrayType(T.StructType([T.StructField(f, T.StringType()) for f in sorted(USER_FIELDS)])))
+    return T.StructField(name, T.LongType() if name in _INFERRED_INTS else T.StringType())
+
+
+def _with_user_fields(inferred: T.StructField) -> T.StructField:
+    """The inferred users field with every known user field present."""
+    element = inferred.dataType.elementType if isinstance(inferred.dataType, T.ArrayType) else None
+    if not isinstance(element, T.StructType):
+        return _known_field("users")
+    fields = {f.name: f for f in element.fields}
+    for f in USER_FIELDS:
+        fields.setdefault(f, T.StructField(f, T.StringType()))
+    return T.StructField("users", T.ArrayType(T.StructType([fields[k] for k in sorted(fields)])))
+
+
 def _ordered_event_schema(inferred: T.StructType) -> T.StructType:
-    """Known event fields first in their usual order, then any other keys."""
+    """The 21 event fields first in their usual order (present even when the
+    first files lack some), then any other keys seen, sorted."""
     by_name = {f.name: f for f in inferred.fields if f.name != CORRUPT}
-    known = [by_name.pop(c) for c in EVENT_COLUMNS if c in by_name]
+    known = []
+    for c in EVENT_COLUMNS:
+        f = by_name.pop(c, None) or _known_field(c)
+        known.append(_with_user_fields(f) if c == "users" else f)
     return T.StructType(known + sorted(by_name.values(), key=lambda f: f.name))
 
 

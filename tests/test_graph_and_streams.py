@@ -108,3 +108,21 @@ def test_dedup_events(spark, tmp_path):
     stream = spark.readStream.schema(df.schema).parquet(src)
     live.run_append(live.dedup_events(stream), str(tmp_path / "out"), str(tmp_path / "ck"))
     assert spark.read.parquet(str(tmp_path / "out")).count() == 3
+
+
+def test_stream_schema_keeps_known_fields():
+    from pyspark.sql import types as T
+
+    from firewatch.streaming.pipeline import _ordered_event_schema
+
+    inferred = T.StructType(
+        [
+            T.StructField("zeta", T.StringType()),
+            T.StructField("bytes", T.LongType()),
+            T.StructField("users", T.ArrayType(T.StructType([T.StructField("city", T.StringType())]))),
+        ]
+    )
+    schema = _ordered_event_schema(inferred)
+    assert schema.fieldNames()[:21] == EVENT_COLUMNS and schema.fieldNames()[21:] == ["zeta"]
+    assert schema["source_port"].dataType == T.LongType()
+    assert schema["users"].dataType.elementType.fieldNames() == ["city", "department", "email", "name", "role", "user_id"]
