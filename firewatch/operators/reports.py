@@ -217,3 +217,17 @@ def landing_extra_keys(lines: DataFrame, known_users: list[str] | None = None) -
             F.min("landed_at").alias("first_landed"),
         )
     )
+
+
+def location_threat_trend(bronze: DataFrame, days: int = 7) -> DataFrame:
+    """Per location and UTC day with a suspicious event: that day's count and
+    the total over the trailing ``days`` calendar days (the day included).
+    Rows are reduced to daily counts before the per-location window."""
+    daily = (
+        bronze.filter(is_suspicious("threat_description") & F.col("timestamp").isNotNull())
+        .groupBy("location", F.to_date("timestamp").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("threats"))
+    )
+    day_no = F.datediff("event_date", F.lit("1970-01-01").cast("date"))
+    w = Window.partitionBy("location").orderBy(day_no).rangeBetween(-(days - 1), 0)
+    return daily.withColumn("threats_7d", F.sum("threats").over(w))

@@ -98,6 +98,11 @@ def top_threat_sources(spark: SparkSession, folder: str) -> DataFrame:
     return R.top_threat_sources(bronze_rows(spark, folder))
 
 
+def location_threat_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily suspicious events per location with a trailing seven-day total."""
+    return R.location_threat_trend(bronze_rows(spark, folder))
+
+
 def user_threats_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return R.user_threats_weekly(_silver(spark, folder))
 

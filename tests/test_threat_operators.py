@@ -180,3 +180,13 @@ def test_landing_parse_good_and_bad(spark):
     assert good[0].timestamp == dt.datetime(2024, 6, 1, 6, 20, 0, 509000)
     assert good[0].users[0].user_id == "x" and good[0].partition_date == "06012024" and good[0].partition_hour == "06"
     assert good[1].timestamp is None and good[1].partition_date is None
+
+
+def test_location_threat_trend_trailing_days(spark):
+    from firewatch.operators.reports import location_threat_trend
+
+    days = ["2024-01-01 10:00:00", "2024-01-01 11:00:00", "2024-01-03 09:00:00", "2024-01-08 09:00:00", "2024-01-09 09:00:00"]
+    rows = [_event(d, 2000, "FW1", "Remote", S, ["a"]) for d in days] + [_event("2024-01-02 09:00:00", 2000, "FW1", "Remote", "N/A", ["a"])]
+    df = with_time_partitions(spark.createDataFrame(rows, EVENT_SCHEMA))
+    got = {str(r.event_date): (r.threats, r.threats_7d) for r in location_threat_trend(df).collect()}
+    assert got == {"2024-01-01": (2, 2), "2024-01-03": (1, 3), "2024-01-08": (1, 1), "2024-01-09": (1, 2)}
