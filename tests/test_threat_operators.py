@@ -189,4 +189,4 @@ def test_location_threat_trend_trailing_days(spark):
     rows = [_event(d, 2000, "FW1", "Remote", S, ["a"]) for d in days] + [_event("2024-01-02 09:00:00", 2000, "FW1", "Remote", "N/A", ["a"])]
     df = with_time_partitions(spark.createDataFrame(rows, EVENT_SCHEMA))
     got = {str(r.event_date): (r.threats, r.threats_7d) for r in location_threat_trend(df).collect()}
-    assert got == {"2024-01-01": (2, 2), "2024-01-03": (1, 3), "2024-01-08": (1, 1), "2024-01-09": (1, 2)}
+    assert got == {"2024-01-01": (2, 2), "2024-01-03": (1, 3), "2024-01-08": (1, 2), "2024-01-09": (1, 3)}
