@@ -21,6 +21,7 @@ def test_classifier_held_out_accuracy(spark, data_dir):
 
 
 def test_traffic_scores(spark):
+    # Made-up traffic history and new events for the test.
     t0 = dt.datetime(2024, 1, 1)
 
     def ev(src, nbytes, packets, minute):
