@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import sys
 from collections.abc import Callable, Iterator
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -24,7 +25,7 @@ from firewatch.functions.pixels import channel_sum, frame_is_valid, swap_first_a
 from firewatch.schemas import FRAME_KEY
 
 # Share of each video's frames the tagging job analyses.
-SAMPLE_FRACTION = "0.05"
+SAMPLE_FRACTION = 0.05
 # Labels the tagging job flags, by output column.
 TARGET_LABELS = {"person_detected": "person", "ice_cream_detected": "ice_cream"}
 MODEL_SIDE = 224
@@ -36,11 +37,13 @@ MAX_INLINE_ROWS = 100_000
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def sampling_plan(frames: DataFrame, fraction: str = SAMPLE_FRACTION) -> DataFrame:
+def sampling_plan(frames: DataFrame, fraction: float = SAMPLE_FRACTION) -> DataFrame:
     """Per video: distinct frame count, target = max(1, floor(frames x
-    fraction)) and step = frames div target. Reads key columns only."""
+    fraction)) and step = frames div target. Reads key columns only. The
+    fraction is applied as an exact decimal, so 400 x 0.05 is exactly 20."""
     counts = frames.select(*FRAME_KEY).distinct().groupBy("video_id").agg(F.count(F.lit(1)).alias("frames"))
-    target = F.greatest(F.lit(1).cast("long"), F.floor(F.col("frames") * F.lit(fraction).cast("decimal(12,6)")).cast("long"))
+    exact = F.lit(str(Decimal(str(fraction)))).cast("decimal(18,9)")
+    target = F.greatest(F.lit(1).cast("long"), F.floor(F.col("frames") * exact).cast("long"))
     return counts.withColumn("target", target).withColumn("step", F.expr("frames div target"))
 
 
