@@ -15,7 +15,7 @@ from firewatch.operators import reports as R
 from firewatch.operators import sketches as S
 from firewatch.operators.flatten import flatten_users_outer
 from firewatch.operators.quality import failure_counts, split_valid
-from firewatch.plans.threat_jobs import _inputs, bronze_rows, flattened_rows
+from firewatch.plans.threat_jobs import load_inputs, bronze_rows, flattened_rows
 from firewatch.plans.workspace import checkpoint_root, new_workspace
 from firewatch.sources import landing as L
 from firewatch.streaming.pipeline import StreamLayout, landing_schema, with_event_time
@@ -27,27 +27,27 @@ def _silver(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_device_versions(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     return D.latest_devices(devices, ties="keep")
 
 
 def latest_device_one_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     return D.latest_devices(devices, ties="one")
 
 
 def device_version_as_of_event(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     return D.device_as_of_event(bronze_rows(spark, folder).drop("partition_date", "partition_hour"), devices)
 
 
 def unmatched_firewalls(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     return D.unmatched_firewalls(bronze_rows(spark, folder), devices)
 
 
 def expired_device_events(spark: SparkSession, folder: str) -> DataFrame:
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     return D.expired_device_events(bronze_rows(spark, folder), devices)
 
 
@@ -57,12 +57,12 @@ def quarantine_rate_by_hour(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def late_landing_lines(spark: SparkSession, folder: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     return R.late_landing_lines(L.good_events(lines, extra=["landed_at"]))
 
 
 def bookmark_lost_events(spark: SparkSession, folder: str) -> DataFrame:
-    events, lines, _ = _inputs(spark, folder)
+    events, lines, _ = load_inputs(spark, folder)
     return R.bookmark_lost_events(events, L.good_events(lines))
 
 
@@ -112,7 +112,7 @@ def department_threat_share_monthly(spark: SparkSession, folder: str) -> DataFra
 
 
 def landing_extra_keys(spark: SparkSession, folder: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     return R.landing_extra_keys(lines)
 
 
@@ -120,7 +120,7 @@ def expectation_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Failures per expectation over the outer-flattened rows the streaming
     silver stage sees: landed files read with the schema the streaming job
     infers, malformed lines dropped."""
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "expectation_counts")
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = StreamLayout(f"{ws}/stream")
@@ -164,7 +164,7 @@ def threat_level_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """Train on the history, predict the level of every good landed line."""
     from firewatch.operators.models import predict_threat_level, train_threat_level_model
 
-    events, lines, _ = _inputs(spark, folder)
+    events, lines, _ = load_inputs(spark, folder)
     model = train_threat_level_model(events)
     return predict_threat_level(model, L.good_events(lines, extra=["file_name", "line_no"]), ["file_name", "line_no"])
 
@@ -173,7 +173,7 @@ def traffic_anomaly_detector(spark: SparkSession, folder: str) -> DataFrame:
     """Score every good landed line against its source's traffic history."""
     from firewatch.operators.models import score_traffic
 
-    events, lines, _ = _inputs(spark, folder)
+    events, lines, _ = load_inputs(spark, folder)
     new = L.good_events(lines, extra=["file_name", "line_no"])
     keep = ["file_name", "line_no", "source_ip", "timestamp", "bytes", "packets"]
     return score_traffic(events, new, keep)

@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firewatch.plans.threat_jobs import FIRST_DELIVERY_END, _inputs, history_bronze
+from firewatch.plans.threat_jobs import FIRST_DELIVERY_END, load_inputs, history_bronze
 from firewatch.plans.workspace import new_workspace
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS
 from firewatch.sources import landing as L
@@ -18,7 +18,7 @@ from firewatch.streaming.bronze import read_landing_stream
 
 
 def _pipeline_run(spark: SparkSession, folder: str, name: str) -> str:
-    _, lines, devices = _inputs(spark, folder)
+    _, lines, devices = load_inputs(spark, folder)
     ws = new_workspace(spark, name)
     L.stage_landing_files(lines, f"{ws}/landing")
     P.run_streaming_pipeline(spark, f"{ws}/landing", devices, f"{ws}/tables")
@@ -48,7 +48,7 @@ def streaming_threat_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_threat_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Run on the first delivery, stop, land the rest and resume from the
     checkpoints; return the refreshed gold table."""
-    _, lines, devices = _inputs(spark, folder)
+    _, lines, devices = load_inputs(spark, folder)
     ws = new_workspace(spark, "streaming_threat_restart")
     first = F.col("landed_at") < F.lit(FIRST_DELIVERY_END)
     L.stage_landing_files(lines.filter(first), f"{ws}/landing")
@@ -60,7 +60,7 @@ def streaming_threat_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def _event_stream(spark: SparkSession, folder: str, ws: str) -> DataFrame:
     """History and landed events laid out as Parquet files, read as one stream."""
-    events, lines, _ = _inputs(spark, folder)
+    events, lines, _ = load_inputs(spark, folder)
     history_bronze(events).write.parquet(f"{ws}/events/history")
     L.good_events(lines).write.parquet(f"{ws}/events/landed")
     return (
@@ -72,7 +72,7 @@ def _event_stream(spark: SparkSession, folder: str, ws: str) -> DataFrame:
 
 
 def _landed_events_stream(spark: SparkSession, folder: str, ws: str) -> DataFrame:
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     L.stage_landing_files(lines, f"{ws}/landing")
     parsed = L.parse_event_lines(read_landing_stream(spark, f"{ws}/landing"))
     return parsed.filter("is_good").select(*EVENT_COLUMNS)

@@ -34,7 +34,9 @@ BRONZE_TABLE = "firewall_bronze"
 FIRST_DELIVERY_END = dt.datetime(2024, 6, 4, 0, 0, 0)
 
 
-def _inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def load_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The events, landed lines and device tables of ``folder``; sets the
+    session to UTC, in which event dates and hours are defined."""
     use_utc(spark)
     return (
         read_input(spark, folder, "fw_events"),
@@ -51,7 +53,7 @@ def history_bronze(events: DataFrame) -> DataFrame:
 def bronze_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Every bronze row: the history plus each good landed line, parsed by
     the same expressions the streaming ingest uses."""
-    events, lines, _ = _inputs(spark, folder)
+    events, lines, _ = load_inputs(spark, folder)
     return history_bronze(events).unionByName(L.good_events(lines))
 
 
@@ -65,7 +67,7 @@ def flattened_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed files into the bronze table and return its rows."""
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "bronze_ingest")
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = batch.BatchLayout(ws)
@@ -76,14 +78,14 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 def landing_bad_records(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines the ingest rejects, with their file and line number."""
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     return L.bad_lines(lines, keep=["file_name", "line_no", "value"])
 
 
 def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest the first delivery, stop, ingest again once the rest has landed,
     and a third time with nothing new; return the bronze table."""
-    _, lines, _ = _inputs(spark, folder)
+    _, lines, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "bronze_ingest_restart")
     layout = batch.BatchLayout(ws)
     first = F.col("landed_at") < F.lit(FIRST_DELIVERY_END)
@@ -98,7 +100,7 @@ def bronze_ingest_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 def blank_hour23_dates(spark: SparkSession, folder: str) -> DataFrame:
     """Blank hour 23's partition dates, writing the result to a new table."""
-    events, _, _ = _inputs(spark, folder)
+    events, _, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "blank_hour23_dates")
     batch.overwrite_table(blank_hour23(history_bronze(events)), f"{ws}/bronze_updated")
     return read_table(spark, f"{ws}/bronze_updated", BRONZE_SCHEMA)
@@ -107,7 +109,7 @@ def blank_hour23_dates(spark: SparkSession, folder: str) -> DataFrame:
 def export_events_json(spark: SparkSession, folder: str) -> DataFrame:
     """Export events as JSON lines into a landing folder; return the lines
     read back with the fixed event schema."""
-    events, _, _ = _inputs(spark, folder)
+    events, _, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "export_events_json")
     L.export_events_json(events, f"{ws}/landing")
     text = spark.read.text(f"{ws}/landing")
@@ -129,7 +131,7 @@ def event_time_bookmark(spark: SparkSession, folder: str) -> DataFrame:
 
 def _staged_batch(spark: SparkSession, folder: str, name: str, through: str) -> batch.BatchLayout:
     """Run the batch stages on the full bronze rows up to ``through``."""
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     layout = batch.BatchLayout(new_workspace(spark, name))
     batch.silver_validate_stage(spark, bronze_rows(spark, folder), layout)
     if through in ("enrich", "gold"):
@@ -156,7 +158,7 @@ def silver_enrich(spark: SparkSession, folder: str) -> DataFrame:
 
 def silver_enrich_one_device(spark: SparkSession, folder: str) -> DataFrame:
     """Silver joined to exactly one current device record per firewall."""
-    _, _, devices = _inputs(spark, folder)
+    _, _, devices = load_inputs(spark, folder)
     valid, _ = split_valid(flattened_rows(spark, folder))
     return enrich_with_devices(valid, latest_devices(devices, ties="one"))
 
@@ -178,7 +180,7 @@ def gold_monthly_threats(spark: SparkSession, folder: str) -> DataFrame:
 
 def batch_threat_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """The whole batch job from landed files to gold; returns hourly gold."""
-    events, lines, devices = _inputs(spark, folder)
+    events, lines, devices = load_inputs(spark, folder)
     ws = new_workspace(spark, "batch_threat_analysis")
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = batch.run_batch_pipeline(spark, events, f"{ws}/landing", devices, f"{ws}/tables")
@@ -205,7 +207,7 @@ def silver_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
     """Two incremental loads of the silver stages with bookmarks: first the
     history alone, then history plus landed rows, with the second load
     failing once after its append and being retried."""
-    events, lines, devices = _inputs(spark, folder)
+    events, lines, devices = load_inputs(spark, folder)
     layout = batch.BatchLayout(new_workspace(spark, "silver_incremental_restart"))
     history = history_bronze(events)
     batch.silver_validate_stage(spark, history, layout)
