@@ -66,6 +66,18 @@ def sample_frames(frames: DataFrame, plan: DataFrame | None = None) -> DataFrame
     return sampled.select(*frames.columns).dropDuplicates(FRAME_KEY)
 
 
+def distinct_frames(frames: DataFrame) -> DataFrame:
+    """One row per (video_id, frame_idx), moving pixel arrays only for keys
+    that repeat. Repeated keys are found from the key columns alone; rows of
+    unique keys pass through where they are, and only the repeated ones are
+    de-duplicated. Adaptive execution broadcasts the repeated-key set when its
+    measured size is small and shuffles otherwise."""
+    repeated = frames.groupBy(*FRAME_KEY).count().filter(F.col("count") > 1).select(*FRAME_KEY)
+    unique_rows = frames.join(repeated, FRAME_KEY, "left_anti")
+    repeated_rows = frames.join(repeated, FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
+    return unique_rows.unionByName(repeated_rows)
+
+
 def bgr_to_rgb(frames: DataFrame) -> DataFrame:
     """Frames with each pixel's channels reordered from B, G, R to R, G, B;
     invalid frames get NULL pixels. One row per key."""
@@ -73,7 +85,7 @@ def bgr_to_rgb(frames: DataFrame) -> DataFrame:
         *FRAME_KEY, "height", "width",
         F.when(frame_is_valid(), swap_first_and_third()).alias("pixels"),
     )
-    return out.dropDuplicates(FRAME_KEY)
+    return distinct_frames(out)
 
 
 def dominant_color(frames: DataFrame) -> DataFrame:

@@ -103,3 +103,11 @@ def test_score_frames_with_model(spark):
 
     out = {r.frame_idx: r.scores for r in V.score_frames(V.resize_frames(frames), make).collect()}
     assert out[1] is None and out[0][0] == pytest.approx(10.0)
+
+
+def test_distinct_frames_keeps_one_row_per_key(spark):
+    rows = [(0, 0, 1, 1, [1, 2, 3]), (0, 0, 1, 1, [1, 2, 3]), (0, 1, 1, 1, None), (1, 0, 1, 1, [4, 5, 6]),
+            (1, 0, 1, 1, [4, 5, 6]), (1, 0, 1, 1, [4, 5, 6]), (1, 1, 1, 1, [7, 8, 9])]
+    out = V.distinct_frames(spark.createDataFrame(rows, FRAME_SCHEMA)).collect()
+    assert sorted((r.video_id, r.frame_idx, r.pixels) for r in out) == [
+        (0, 0, [1, 2, 3]), (0, 1, None), (1, 0, [4, 5, 6]), (1, 1, [7, 8, 9])]
