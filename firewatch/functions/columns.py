@@ -77,3 +77,14 @@ def duration_seconds(duration: Column | str) -> Column:
         duration.rlike(r"^[0-9]+s$"),
         F.regexp_extract(duration, r"^([0-9]+)s$", 1).cast("double"),
     )
+
+
+def event_digest() -> Column:
+    """SHA-256 of all 21 event fields as JSON (NULL fields omitted, timestamps
+    to the microsecond): equal exactly when the events are equal, barring a
+    hash collision."""
+    from firewatch.schemas import EVENT_COLUMNS
+
+    return F.sha2(
+        F.to_json(F.struct(*EVENT_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256
+    )

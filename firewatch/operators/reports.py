@@ -64,7 +64,8 @@ def bookmark_lost_events(history: DataFrame, landed: DataFrame) -> DataFrame:
 
 def duplicate_events(bronze: DataFrame) -> DataFrame:
     """Distinct events occurring more than once, with their number of copies.
-    NULLs compare equal and text compares exactly."""
+    NULLs compare equal and text compares exactly. Copies are combined
+    map-side before the shuffle."""
     return (
         bronze.groupBy(*EVENT_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))

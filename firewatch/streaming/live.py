@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firewatch.functions.columns import is_suspicious
+from firewatch.functions.columns import event_digest, is_suspicious
 from firewatch.schemas import EVENT_COLUMNS
 
 
@@ -40,14 +40,6 @@ def hourly_threats_watermarked(events: DataFrame, delay: str = "2 hours") -> Dat
     )
 
 
-def event_digest() -> F.Column:
-    """SHA-256 of all 21 fields as JSON (NULL fields omitted, timestamps to the
-    microsecond): equal exactly when the events are equal."""
-    return F.sha2(
-        F.to_json(F.struct(*EVENT_COLUMNS), {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}), 256
-    )
-
-
 def dedup_events(events: DataFrame) -> DataFrame:
     """Each distinct event once, whatever the arrival order."""
     return events.withColumn("_digest", event_digest()).dropDuplicates(["_digest"]).select(*EVENT_COLUMNS)
