@@ -1,7 +1,7 @@
 """Graph analytics over the contact graph of addresses, as iterative
 DataFrame jobs. Each iteration is a join plus an aggregation with map-side
-combining; lineage is cut with reliable checkpoints in the shared checkpoint
-folder, so a lost executor only costs the current iteration.
+combining; each round is written to the shared checkpoint folder, so a lost
+executor only costs the current one, and rounds no longer read are removed.
 """
 
 from __future__ import annotations
@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firewatch.plans.workspace import Rounds
+
 
 def contact_edges(bronze: DataFrame, directed: bool) -> DataFrame:
     """Distinct (src, dst) address pairs of rows naming both ends."""
@@ -24,45 +26,42 @@ def _vertices(edges: DataFrame) -> DataFrame:
     return edges.select(F.col("src").alias("v")).union(edges.select(F.col("dst").alias("v"))).distinct()
 
 
-def connected_components(bronze: DataFrame, max_iterations: int = 200) -> DataFrame:
-    """Per address, ``component``: the smallest address (string order) in its
-    connected component of the undirected contact graph.
+def components(edges: DataFrame) -> DataFrame:
+    """(v, component) of an undirected graph of (src, dst) edges: for each
+    vertex the smallest vertex it is connected to, itself included.
 
     Min-label propagation with pointer jumping: every round, each vertex takes
     the least label among itself and its neighbours, then the label of that
-    label, which halves the distance labels still have to travel. Stops when a
-    round changes nothing.
+    label, which halves the distance labels still have to travel. Ends when a
+    round changes nothing. A self-loop only names a vertex.
     """
-    edges = contact_edges(bronze, directed=False)
-    both = edges.union(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    both = both.filter(F.col("src") != F.col("dst")).checkpoint()
-    labels = _vertices(edges).select("v", F.col("v").alias("label")).checkpoint()
-    for i in range(max_iterations):
+    rounds = Rounds(edges.sparkSession, "components")
+    edges = rounds.keep(edges.select("src", "dst"))
+    both = edges.union(edges.select("dst", "src")).filter(F.col("src") != F.col("dst"))
+    labels = rounds.keep(_vertices(edges).select("v", F.col("v").alias("label"), F.lit(True).alias("changed")))
+    while labels.filter("changed").limit(1).count():
         neighbour_min = (
-            both.join(labels.withColumnRenamed("v", "src"), "src")
+            both.join(labels.select(F.col("v").alias("src"), "label"), "src")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.min("label").alias("_m"))
         )
-        step = (
-            labels.join(neighbour_min, "v", "left")
-            .select("v", F.least("label", F.coalesce("_m", "label")).alias("label"))
-        )
-        jumped = (
-            step.alias("a")
-            .join(step.alias("b"), F.col("a.label") == F.col("b.v"), "left")
-            .select(F.col("a.v").alias("v"), F.least(F.col("a.label"), F.coalesce(F.col("b.label"), F.col("a.label"))).alias("label"))
+        step = labels.join(neighbour_min, "v", "left").select(
+            "v", F.col("label").alias("_old"), F.least("label", F.coalesce("_m", "label")).alias("label")
         )
-        jumped = jumped.checkpoint()
-        changed = jumped.join(labels, "v").filter(jumped["label"] != labels["label"]).limit(1).count()
-        labels = jumped
-        if changed == 0:
-            break
-    return labels.select(F.col("v").alias("ip"), F.col("label").alias("component"))
+        # A vertex that is its own label passes nothing on.
+        moved = step.filter(F.col("label") != F.col("v")).select(F.col("v").alias("label"), F.col("label").alias("_next"))
+        jumped = step.join(moved, "label", "left").withColumn("label", F.coalesce("_next", "label"))
+        labels = rounds.next(jumped.select("v", "label", (F.col("label") != F.col("_old")).alias("changed")))
+    return labels.select("v", F.col("label").alias("component"))
+
+
+def connected_components(bronze: DataFrame) -> DataFrame:
+    """Per address, ``component``: the smallest address (string order) in its
+    connected component of the undirected contact graph."""
+    return components(contact_edges(bronze, directed=False)).withColumnRenamed("v", "ip")
 
 
-def host_rank(
-    bronze: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 500
-) -> DataFrame:
+def host_rank(bronze: DataFrame, damping: float = 0.85, tolerance: float = 1e-12) -> DataFrame:
     """PageRank over distinct directed contacts (self-loops dropped), with the
     rank of vertices without out-edges spread evenly, so ranks sum to 1.
 
@@ -70,33 +69,29 @@ def host_rank(
     proportional to the solution of x = 1 + d * P x (P the link matrix). That
     is iterated instead, then normalised: one join and one aggregation per
     round, and exact convergence after as many rounds as the longest path
-    when the graph has no cycles. Stops when the largest relative change
-    falls below ``tolerance``.
+    when the graph has no cycles. Ends when the largest relative change falls
+    below ``tolerance``; each round shrinks it by ``damping`` at least.
     """
-    edges = contact_edges(bronze, directed=True)
-    vertices = _vertices(edges).checkpoint()
+    rounds = Rounds(bronze.sparkSession, "host_rank")
+    edges = rounds.keep(contact_edges(bronze, directed=True))
     links = edges.filter(F.col("src") != F.col("dst"))
     out_deg = links.groupBy("src").agg(F.count(F.lit(1)).alias("_deg"))
-    weighted = (
-        links.join(out_deg, "src")
-        .select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
-        .checkpoint()
+    weighted = rounds.keep(
+        links.join(out_deg, "src").select("src", "dst", (F.lit(damping) / F.col("_deg")).alias("_w"))
     )
-    x = vertices.select("v", F.lit(1.0).alias("x"))
-    for _ in range(max_iterations):
+    x = rounds.next(_vertices(edges).select("v", F.lit(1.0).alias("x")))
+    delta = 1.0
+    while delta is not None and delta >= tolerance:
         pushed = (
             weighted.join(x.withColumnRenamed("v", "src"), "src")
             .groupBy(F.col("dst").alias("v"))
             .agg(F.sum(F.col("x") * F.col("_w")).alias("_c"))
         )
-        new = (
+        new = rounds.next(
             x.join(pushed, "v", "left")
             .select("v", (F.lit(1.0) + F.coalesce("_c", F.lit(0.0))).alias("x"), F.col("x").alias("_old"))
-            .checkpoint()
         )
         delta = new.agg(F.max(F.abs(F.col("x") - F.col("_old")) / F.col("x"))).first()[0]
         x = new.select("v", "x")
-        if delta is None or delta < tolerance:
-            break
     total = x.agg(F.sum("x")).first()[0]
     return x.select(F.col("v").alias("ip"), (F.col("x") / F.lit(total)).alias("rank"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -37,3 +37,27 @@ def new_workspace(spark: SparkSession, name: str) -> str:
 def use_utc(spark: SparkSession) -> None:
     """Event dates and hours are defined in UTC."""
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+class Rounds:
+    """Tables that an iterative job writes and reads back, which cuts lineage."""
+
+    def __init__(self, spark: SparkSession, name: str):
+        self._spark, self._folder, self._n = spark, new_workspace(spark, name), 0
+        self._last: list[str] = []
+
+    def keep(self, df: DataFrame) -> DataFrame:
+        """Writes a table that stays for the whole job."""
+        self._n += 1
+        path = f"{self._folder}/{self._n}"
+        df.write.parquet(path)
+        return self._spark.read.schema(df.schema).parquet(path)
+
+    def next(self, df: DataFrame) -> DataFrame:
+        """Writes a round's result and removes the round before the last one."""
+        out = self.keep(df)
+        self._last.append(f"{self._folder}/{self._n}")
+        if len(self._last) > 2:
+            path = self._spark._jvm.org.apache.hadoop.fs.Path(self._last.pop(0))
+            path.getFileSystem(self._spark._jsc.hadoopConfiguration()).delete(path, True)
+        return out
