@@ -16,7 +16,7 @@ from firewatch.schemas import SUSPICIOUS
 MAX_SOURCE_PORT = 9999999999
 
 # ISO-8601 date-time that names its zone: Z or a numeric offset.
-ZONED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})$"
+ZONED_ISO_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,9})?(Z|[+-]\d{2}:?\d{2})\z"
 
 
 def partition_date_of(ts: Column | str) -> Column:
@@ -34,7 +34,7 @@ def parse_partition_date(s: Column | str) -> Column:
     exactly eight digits naming a real day (blank, padded or impossible
     values give NULL, never an error)."""
     s = F.col(s) if isinstance(s, str) else s
-    return F.when(s.rlike(r"^[0-9]{8}$"), F.try_to_date(s, "MMddyyyy"))
+    return F.when(s.rlike(r"^[0-9]{8}\z"), F.try_to_date(s, "MMddyyyy"))
 
 
 def port_in_range(port: Column | str, max_port: int = MAX_SOURCE_PORT) -> Column:
@@ -51,6 +51,19 @@ def zoned_iso_timestamp(text: Column | str) -> Column:
     return F.when(text.rlike(ZONED_ISO_PATTERN), F.try_to_timestamp(text))
 
 
+def is_json_object(text: Column | str) -> Column:
+    """True when text is one complete JSON object and nothing else.
+
+    Parsers stop at the end of the first value, so the text is read as the
+    content of an array: anything after the object makes a second element or an
+    error."""
+    text = F.col(text) if isinstance(text, str) else text
+    listed = F.from_json(
+        F.concat(F.lit("["), text, F.lit("]")), "array<struct<_any: string>>", {"allowSingleQuotes": "false"}
+    )
+    return F.coalesce(F.trim(text).startswith("{") & (F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
+
+
 def is_suspicious(description: Column | str) -> Column:
     """Exact match of the suspicious-activity description (case and spaces
     matter). NULL descriptions give NULL, which a filter drops; kept as a
@@ -74,8 +87,8 @@ def duration_seconds(duration: Column | str) -> Column:
     (``42 s``, empty, signs or other units)."""
     duration = F.col(duration) if isinstance(duration, str) else duration
     return F.when(
-        duration.rlike(r"^[0-9]+s$"),
-        F.regexp_extract(duration, r"^([0-9]+)s$", 1).cast("double"),
+        duration.rlike(r"^[0-9]+s\z"),
+        F.regexp_extract(duration, r"^([0-9]+)s\z", 1).cast("double"),
     )
 
 

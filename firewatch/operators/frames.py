@@ -22,6 +22,7 @@ from pyspark.sql import types as T
 from pyspark import cloudpickle
 
 from firewatch.functions.pixels import channel_sum, frame_is_valid, swap_first_and_third
+from firewatch.plans.workspace import Rounds
 from firewatch.schemas import FRAME_KEY
 
 # Share of each video's frames the tagging job analyses.
@@ -29,8 +30,6 @@ SAMPLE_FRACTION = 0.05
 # Labels the tagging job flags, by output column.
 TARGET_LABELS = {"person_detected": "person", "ice_cream_detected": "ice_cream"}
 MODEL_SIDE = 224
-# Largest lookup table (labels, palette) inlined into expressions.
-MAX_INLINE_ROWS = 100_000
 
 # Ship this module's functions to Python workers by value, so tasks run
 # even where the package is not installed on the executors.
@@ -59,9 +58,10 @@ def sampled_keys(frames: DataFrame, plan: DataFrame | None = None) -> DataFrame:
 def sample_frames(frames: DataFrame, plan: DataFrame | None = None) -> DataFrame:
     """Whole rows of the sampled frames, one per key. Frames meet the plan
     (one small row per video) and are filtered where they are read, so only
-    sampled frames' pixels reach the de-duplicating shuffle."""
+    sampled frames' pixels reach the de-duplicating shuffle. The plan is stored
+    first: its size is then known and no join shuffles frames to meet it."""
     plan = plan if plan is not None else sampling_plan(frames)
-    steps = plan.select("video_id", "step")
+    steps = Rounds(frames.sparkSession, "sampling").keep(plan.select("video_id", "step"))
     sampled = frames.join(steps, "video_id").filter(F.col("frame_idx") % F.col("step") == 0)
     return sampled.select(*frames.columns).dropDuplicates(FRAME_KEY)
 
@@ -70,9 +70,10 @@ def distinct_frames(frames: DataFrame) -> DataFrame:
     """One row per (video_id, frame_idx), moving pixel arrays only for keys
     that repeat. Repeated keys are found from the key columns alone; rows of
     unique keys pass through where they are, and only the repeated ones are
-    de-duplicated. Adaptive execution broadcasts the repeated-key set when its
-    measured size is small and shuffles otherwise."""
+    de-duplicated. The repeated keys are stored first, so Spark knows their size
+    when it plans the joins."""
     repeated = frames.groupBy(*FRAME_KEY).count().filter(F.col("count") > 1).select(*FRAME_KEY)
+    repeated = Rounds(frames.sparkSession, "repeated_frames").keep(repeated)
     unique_rows = frames.join(repeated, FRAME_KEY, "left_anti")
     repeated_rows = frames.join(repeated, FRAME_KEY, "left_semi").dropDuplicates(FRAME_KEY)
     return unique_rows.unionByName(repeated_rows)
@@ -103,25 +104,13 @@ def dominant_color(frames: DataFrame) -> DataFrame:
     return means.dropDuplicates(FRAME_KEY)
 
 
-def _checked_rows(df: DataFrame, limit: int = MAX_INLINE_ROWS) -> list:
-    rows = df.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"lookup table has more than {limit} rows")
-    return rows
-
-
 def nearest_color(colors: DataFrame, palette: DataFrame) -> DataFrame:
     """Name each (r, g, b) by the palette entry at the least squared distance;
-    the higher ordinal wins a tie. The palette (a small, size-checked table)
-    is inlined as an array literal, so this is a per-row expression with no
-    join."""
-    entries = [
-        F.struct(F.lit(int(p["ordinal"])).alias("o"), F.lit(p["name"]).alias("name"),
-                 F.lit(int(p["r"])).alias("r"), F.lit(int(p["g"])).alias("g"), F.lit(int(p["b"])).alias("b"))
-        for p in _checked_rows(palette.select("ordinal", "name", "r", "g", "b"))
-    ]
-    if not entries:
-        return colors.withColumn("color_name", F.lit(None).cast("string"))
+    the higher ordinal wins a tie. The palette is a fixed table: a scalar
+    subquery gathers it into one array, so naming is a per-row expression with
+    no join. An empty palette names nothing."""
+    entry = F.struct(F.col("ordinal").alias("o"), "name", "r", "g", "b")
+    colors = colors.withColumn("_palette", palette.select(F.collect_list(entry)).scalar())
 
     def dist(p):
         return (
@@ -130,9 +119,9 @@ def nearest_color(colors: DataFrame, palette: DataFrame) -> DataFrame:
             + (F.col("b").cast("long") - p["b"]) * (F.col("b").cast("long") - p["b"])
         )
 
-    scored = F.transform(F.array(*entries), lambda p: F.struct(dist(p).alias("d"), (-p["o"]).alias("neg_o"), p["name"].alias("name")))
+    scored = F.transform("_palette", lambda p: F.struct(dist(p).alias("d"), (-p["o"]).alias("neg_o"), p["name"].alias("name")))
     best = F.array_min(scored)
-    return colors.withColumn("color_name", best["name"])
+    return colors.withColumn("color_name", best["name"]).drop("_palette")
 
 
 def top_k_classes(scores: str = "scores", k: int = 5) -> Column:
@@ -160,8 +149,6 @@ def top_k_labels(scores: DataFrame, labels: DataFrame, k: int = 5) -> DataFrame:
         .dropDuplicates(FRAME_KEY + ["rank"])
     )
     named = labels.select("class_id", "label").dropDuplicates(["class_id"])
-    if labels.limit(MAX_INLINE_ROWS + 1).count() <= MAX_INLINE_ROWS:
-        named = F.broadcast(named)
     return tops.join(named, "class_id", "left").select(*FRAME_KEY, "rank", "class_id", "label", "score")
 
 
@@ -201,6 +188,7 @@ def detect_labels_and_color(
     cream was detected."""
     detections, processed = detect_labels(frames, scores, labels)
     flagged = detections.filter(F.coalesce(F.col("ice_cream_detected"), F.lit(False))).select(*FRAME_KEY)
+    flagged = Rounds(frames.sparkSession, "flagged_frames").keep(flagged)
     colours = nearest_color(dominant_color(frames.join(flagged, FRAME_KEY, "left_semi")), palette)
     out = detections.join(colours.select(*FRAME_KEY, "color_name"), FRAME_KEY, "left")
     out = out.withColumn(
@@ -292,7 +280,7 @@ def resize_frames(frames: DataFrame, side: int = MODEL_SIDE, rows_per_batch: int
 
 
 def score_frames(
-    resized: DataFrame,
+    frames: DataFrame,
     make_predict_fn: Callable[[], Callable[[np.ndarray], np.ndarray]],
     batch_size: int = 64,
     side: int = MODEL_SIDE,
@@ -300,7 +288,7 @@ def score_frames(
     """Class scores per frame from a caller-supplied model. ``make_predict_fn``
     is called once per Python worker and returns a function from a
     (batch, side, side, 3) float32 array to (batch, classes) scores. Invalid
-    frames (NULL input) get NULL scores."""
+    frames get NULL scores and are set apart before resizing."""
     from pyspark.ml.functions import predict_batch_udf
 
     udf = predict_batch_udf(
@@ -309,13 +297,13 @@ def score_frames(
         batch_size=batch_size,
         input_tensor_shapes=[[side, side, 3]],
     )
-    valid = resized.filter(F.col("pixels").isNotNull())
-    scored = valid.select(*FRAME_KEY, udf("pixels").alias("scores"))
-    missing = resized.filter(F.col("pixels").isNull()).select(*FRAME_KEY, F.lit(None).cast("array<float>").alias("scores"))
+    valid = F.coalesce(frame_is_valid() & (F.col("height") > 0) & (F.col("width") > 0), F.lit(False))
+    scored = resize_frames(frames.filter(valid), side).select(*FRAME_KEY, udf("pixels").alias("scores"))
+    missing = frames.filter(~valid).select(*FRAME_KEY, F.lit(None).cast("array<float>").alias("scores"))
     return scored.unionByName(missing)
 
 
-def colour_kmeans(rgb: np.ndarray, k: int, max_iter: int = 100, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
+def colour_kmeans(rgb: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
     """Weighted Lloyd's k-means over the distinct colours of one frame.
     Deterministic farthest-point start; runs until assignments stop
     changing. Returns (centres, pixel counts), largest cluster first."""
@@ -331,13 +319,14 @@ def colour_kmeans(rgb: np.ndarray, k: int, max_iter: int = 100, seed: int = 0) -
         d2 = np.minimum(d2, ((colours - colours[nxt]) ** 2).sum(axis=1))
     c = np.array(centres)
     assign = None
-    for _ in range(max_iter):
+    while True:
         dist = ((colours[:, None, :] - c[None, :, :]) ** 2).sum(axis=2)
         new_assign = np.argmin(dist, axis=1)
         for j in range(k):
             if not np.any(new_assign == j):
                 far = int(np.argmax(dist[np.arange(len(colours)), new_assign]))
                 new_assign[far] = j
+                dist[far] = 0
         if assign is not None and np.array_equal(new_assign, assign):
             break
         assign = new_assign

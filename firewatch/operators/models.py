@@ -29,18 +29,24 @@ def _feature_frame(events: DataFrame) -> DataFrame:
 
 def train_threat_level_model(history: DataFrame, max_depth: int = 12, seed: int = 7) -> PipelineModel:
     """Fit the classifier on history rows whose level is one of the four
-    known values. Unseen categories at prediction time get their own index."""
+    known values, counted once per combination of attributes and level and
+    weighted by that count. Unseen categories at prediction time get their own index."""
+    features = [f"_f_{c}" for c in FEATURES]
     labelled = _feature_frame(history.filter(F.col("threat_level").isin(THREAT_LEVELS)))
+    labelled = labelled.groupBy(*features, "threat_level").agg((F.count(F.lit(1)) / 2).alias("_half"))
+    # Two halves of each row: a tree needs more rows than a feature has values.
+    labelled = labelled.withColumn("_weight", F.explode(F.array("_half", "_half")))
     indexers = StringIndexer(
-        inputCols=[f"_f_{c}" for c in FEATURES],
+        inputCols=features,
         outputCols=[f"_i_{c}" for c in FEATURES],
         handleInvalid="keep",
-    )
+    ).fit(labelled)
+    bins = max(len(values) for values in indexers.labelsArray) + 1  # one for unseen values
     label = StringIndexer(inputCol="threat_level", outputCol="_label")
     assembler = VectorAssembler(inputCols=[f"_i_{c}" for c in FEATURES], outputCol="_features")
     tree = DecisionTreeClassifier(
         featuresCol="_features", labelCol="_label", predictionCol="_prediction",
-        maxDepth=max_depth, maxBins=128, seed=seed,
+        maxDepth=max_depth, maxBins=max(bins, 2), weightCol="_weight", seed=seed,
     )
     model = Pipeline(stages=[indexers, label, assembler, tree]).fit(labelled)
     to_text = IndexToString(inputCol="_prediction", outputCol="predicted_level", labels=model.stages[1].labels)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firewatch.functions.columns import duration_seconds, is_suspicious, month_start, week_start
+from firewatch.functions.columns import duration_seconds, is_json_object, is_suspicious, month_start, week_start
 from firewatch.schemas import EVENT_COLUMNS, USER_FIELDS
 
 
@@ -189,10 +189,7 @@ def landing_extra_keys(lines: DataFrame, known_users: list[str] | None = None) -
     containing it, distinct files and the first landing time."""
     known_top = set(EVENT_COLUMNS)
     known_user = set(known_users or USER_FIELDS)
-    trimmed = F.trim("value")
-    objects = lines.filter(
-        trimmed.startswith("{") & trimmed.endswith("}") & F.json_object_keys("value").isNotNull()
-    )
+    objects = lines.filter(is_json_object("value"))
     users_raw = F.from_json("value", "users array<string>", {"mode": "PERMISSIVE"})
     top = F.json_object_keys("value")
     nested = F.flatten(

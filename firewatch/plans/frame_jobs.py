@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark import cloudpickle
 
 from firewatch.operators import frames as V
+from firewatch.plans.workspace import new_workspace
 from firewatch.schemas import FRAME_KEY
 from firewatch.sources.tables import read_input
 
@@ -64,8 +65,7 @@ def colour_profile_model():
 
 def score_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Sampled frames resized and scored by the stand-in colour model."""
-    resized = V.resize_frames(V.sample_frames(_t(spark, folder, "video_frames")))
-    return V.score_frames(resized, colour_profile_model)
+    return V.score_frames(V.sample_frames(_t(spark, folder, "video_frames")), colour_profile_model)
 
 
 def top_k_labels(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,20 +92,25 @@ def color_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return V.color_clusters(_t(spark, folder, "video_frames"))
 
 
-def detect_labels(spark: SparkSession, folder: str) -> DataFrame:
-    detections, _ = V.detect_labels(
+def detect_labels(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """Flags per sampled frame. The number of frames processed per video is
+    written to ``report``, or to the job's workspace."""
+    detections, processed = V.detect_labels(
         _t(spark, folder, "video_frames"), _t(spark, folder, "frame_scores"), _t(spark, folder, "class_labels")
     )
+    processed.write.parquet(report or f"{new_workspace(spark, 'detect_labels')}/frames_processed")
     return detections
 
 
-def detect_labels_and_color(spark: SparkSession, folder: str) -> DataFrame:
-    out, _ = V.detect_labels_and_color(
+def detect_labels_and_color(spark: SparkSession, folder: str, report: str | None = None) -> DataFrame:
+    """``detect_labels`` with the dominant colour of ice-cream frames."""
+    out, processed = V.detect_labels_and_color(
         _t(spark, folder, "video_frames"),
         _t(spark, folder, "frame_scores"),
         _t(spark, folder, "class_labels"),
         _t(spark, folder, "color_palette"),
     )
+    processed.write.parquet(report or f"{new_workspace(spark, 'detect_labels_and_color')}/frames_processed")
     return out
 
 

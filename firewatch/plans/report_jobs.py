@@ -18,7 +18,7 @@ from firewatch.operators.quality import failure_counts, split_valid
 from firewatch.plans.threat_jobs import load_inputs, bronze_rows, flattened_rows
 from firewatch.plans.workspace import checkpoint_root, new_workspace
 from firewatch.sources import landing as L
-from firewatch.streaming.pipeline import StreamLayout, landing_schema, with_event_time
+from firewatch.streaming.pipeline import StreamLayout, landing_schema, parse_objects, with_event_time
 
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,12 +125,7 @@ def expectation_counts(spark: SparkSession, folder: str) -> DataFrame:
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = StreamLayout(f"{ws}/stream")
     schema = landing_schema(spark, f"{ws}/landing", layout)
-    raw = (
-        spark.read.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("mode", "DROPMALFORMED")
-        .json(f"{ws}/landing")
-    )
+    raw = parse_objects(lines, schema)
     return failure_counts(flatten_users_outer(with_event_time(raw)))
 
 

@@ -66,7 +66,6 @@ def _event_stream(spark: SparkSession, folder: str, ws: str) -> DataFrame:
     return (
         spark.readStream.schema(BRONZE_SCHEMA)
         .option("recursiveFileLookup", "true")
-        .option("maxFilesPerTrigger", 100)
         .parquet(f"{ws}/events")
     )
 
@@ -79,9 +78,17 @@ def _landed_events_stream(spark: SparkSession, folder: str, ws: str) -> DataFram
 
 
 def streaming_hourly_watermarked(spark: SparkSession, folder: str) -> DataFrame:
+    """Hourly suspicious events per location. Files are delivered and drained
+    one landing day after the other, as a live stream would bring them, so the
+    watermark closes the same windows however tasks are laid out."""
+    _, lines, _ = load_inputs(spark, folder)
     ws = new_workspace(spark, "streaming_hourly_watermarked")
-    stream = _landed_events_stream(spark, folder, ws)
-    live.run_append(live.hourly_threats_watermarked(stream), f"{ws}/out", f"{ws}/checkpoint")
+    day = F.to_date("landed_at")
+    for (landed,) in lines.select(day.alias("day")).distinct().orderBy("day").collect():
+        L.stage_landing_files(lines.filter(day == F.lit(landed)), f"{ws}/landing")
+        parsed = L.parse_event_lines(read_landing_stream(spark, f"{ws}/landing", max_files=None))
+        stream = parsed.filter("is_good").select(*EVENT_COLUMNS)
+        live.run_append(live.hourly_threats_watermarked(stream), f"{ws}/out", f"{ws}/checkpoint")
     return spark.read.parquet(f"{ws}/out")
 
 

@@ -27,11 +27,11 @@ from firewatch.sources import landing as L
 from firewatch.sources.tables import Bookmark, max_event_time, read_input, read_table
 from firewatch.streaming.bronze import ingest_available
 
-# Catalog name under which the ingest registers the bronze table.
+# Catalog name of the bronze table; each workspace adds its own ending.
 BRONZE_TABLE = "firewall_bronze"
 
 # Files landed before this instant form the first delivery in restart jobs.
-FIRST_DELIVERY_END = dt.datetime(2024, 6, 4, 0, 0, 0)
+FIRST_DELIVERY_END = dt.datetime(2024, 6, 4, tzinfo=dt.timezone.utc)
 
 
 def load_inputs(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -72,7 +72,7 @@ def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     L.stage_landing_files(lines, f"{ws}/landing")
     layout = batch.BatchLayout(ws)
     ingest_available(spark, f"{ws}/landing", layout.bronze, layout.landing_errors, layout.bronze_checkpoint,
-                     table_name=BRONZE_TABLE)
+                     table_name=f"{BRONZE_TABLE}_{ws.rpartition('-')[2]}")
     return batch.read_bronze(spark, layout)
 
 
@@ -120,7 +120,7 @@ def event_time_bookmark(spark: SparkSession, folder: str) -> DataFrame:
     """The bookmark a silver stage saves after a full load of bronze."""
     ws = new_workspace(spark, "event_time_bookmark")
     mark = Bookmark(spark, f"{ws}/bookmark")
-    mark.save(max_event_time(bronze_rows(spark, folder)).first()[0])
+    mark.save(max_event_time(bronze_rows(spark, folder)).select(F.unix_micros("max_date")).first()[0])
     if mark.load() is None:
         return spark.createDataFrame([(None,)], "max_date timestamp")
     return spark.read.schema("max_date timestamp").parquet(mark.path).agg(F.max("max_date").alias("max_date"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from firewatch.functions.columns import partition_date_of, partition_hour_of, zoned_iso_timestamp
+from firewatch.functions.columns import is_json_object, partition_date_of, partition_hour_of, zoned_iso_timestamp
 from firewatch.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 
 CORRUPT = "_corrupt_record"
@@ -39,11 +39,9 @@ def parse_event_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     df = lines.select(*keep, parsed.alias("_e"))
     ts_text = F.col("_e.timestamp")
     ts = zoned_iso_timestamp(ts_text)
-    trimmed = F.trim(F.col(value))
     good: Column = (
         F.col(f"_e.{CORRUPT}").isNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
+        & is_json_object(value)
         & (ts_text.isNull() | ts.isNotNull())
     )
     fields = [ts.alias("timestamp")] + [F.col(f"_e.{c}").alias(c) for c in EVENT_COLUMNS[1:]]

@@ -8,8 +8,6 @@ as integers.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -73,54 +71,50 @@ def overwrite_table(df: DataFrame, path: str, by: tuple[str, ...] | list[str] =
 def register_table(
     spark: SparkSession, name: str, path: str, schema: T.StructType, by: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
-    """Expose stored Parquet files under ``name`` and return the
-    ``DESCRIBE EXTENDED`` output.
-
-    A plain partitioned folder becomes an external catalog table whose
-    partitions are then recovered. A streaming sink's folder is only readable
-    through its commit log, for which the catalog re-infers the schema (and
-    would read ``01`` partitions as integers), so it is exposed as a session
-    view with the declared schema instead."""
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
-    spark.sql(f"DROP VIEW IF EXISTS {name}")
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{path}'")
-    declared = [(f.name, f.dataType.simpleString()) for f in schema.fields]
-    registered = [(c.name, c.dataType) for c in spark.catalog.listColumns(name)]
-    partitions = [c.name for c in spark.catalog.listColumns(name) if c.isPartition]
-    if registered == declared and partitions == list(by):
-        if by:
-            spark.catalog.recoverPartitions(name)
-    else:
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        read_table(spark, path, schema).createOrReplaceTempView(name)
+    """Make a partitioned folder an external table of the catalog, with all its
+    partitions, and return the ``DESCRIBE EXTENDED`` output.
+
+    Registering the folder again adds partitions that are new. A name that
+    stands for something else is left alone and raises an error."""
+    if not spark.catalog.tableExists(name) or not _stored_at(spark, name, path):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        part = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in by)})" if by else ""
+        spark.sql(f"CREATE TABLE {name} ({cols}) USING parquet{part} LOCATION '{path}'")
+    if by:
+        spark.catalog.recoverPartitions(name)
     return spark.sql(f"DESCRIBE EXTENDED {name}")
 
 
+def _stored_at(spark: SparkSession, name: str, path: str) -> bool:
+    """Whether a catalog table lies in the folder ``path``."""
+    rows = spark.sql(f"DESCRIBE EXTENDED {name}").filter("col_name = 'Location'").collect()
+    plain = lambda p: p.removeprefix("file:").replace("//", "/").rstrip("/")
+    return bool(rows) and plain(rows[0]["data_type"]) == plain(path)
+
+
 class Bookmark:
     """A stage's bookmark: the greatest event time it has processed.
 
     Each save appends one row, and loading takes the greatest saved value, so
     a half-finished save never corrupts an earlier one. A missing table or a
-    NULL value means "no bookmark": the next run is a full load.
+    NULL value means "no bookmark": the next run is a full load. Values are
+    microseconds since 1970 in UTC, so no time zone of a machine alters them.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
-    def load(self) -> dt.datetime | None:
+    def load(self) -> int | None:
         if not table_exists(self.spark, self.path):
             return None
-        row = read_table(self.spark, self.path, BOOKMARK_SCHEMA).agg(F.max("max_date")).first()
-        return row[0] if row else None
+        return read_table(self.spark, self.path, BOOKMARK_SCHEMA).agg(F.unix_micros(F.max("max_date"))).first()[0]
 
-    def save(self, value: dt.datetime | None) -> None:
+    def save(self, value: int | None) -> None:
         if value is None:
             return
-        row = self.spark.createDataFrame([(value,)], "max_date timestamp").withColumn(
-            "saved_at", F.current_timestamp()
+        row = self.spark.range(1).select(
+            F.timestamp_micros(F.lit(value)).alias("max_date"), F.current_timestamp().alias("saved_at")
         )
         row.coalesce(1).write.mode("append").parquet(self.path)
 

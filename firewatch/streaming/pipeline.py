@@ -1,8 +1,8 @@
 """The streaming threat job: four chained append-only streaming tables, then
 a refreshed hourly gold table.
 
-1. ``bronze_raw``  - landed JSON files with a schema inferred once, before
-   streaming, and kept with the job so restarts read the same columns.
+1. ``bronze_raw``  - landed JSON files with a schema inferred before streaming
+   and kept with the job; later files may add keys.
    Lines that are not complete JSON objects are dropped.
 2. ``bronze``      - the raw table streamed on, with ``timestamp`` converted
    and ``partition_date`` / ``partition_hour`` added.
@@ -21,7 +21,8 @@ it left off and no file or row is processed twice.
 from __future__ import annotations
 
 import json
-import time
+import threading
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
@@ -30,14 +31,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQueryListener
 
-from firewatch.functions.columns import partition_date_of, partition_hour_of
+from firewatch.functions.columns import is_json_object, partition_date_of, partition_hour_of
 from firewatch.operators.devices import enrich_with_devices, latest_devices
 from firewatch.operators.flatten import flatten_users_outer
 from firewatch.operators.gold import hourly_described_events
 from firewatch.operators.quality import RULE_NAMES, expect_or_drop, failure_metrics
 from firewatch.schemas import EVENT_COLUMNS, HOURLY_GOLD_SCHEMA, USER_FIELDS
 from firewatch.sources.tables import overwrite_table, read_table, table_exists
-from firewatch.streaming.bronze import MAX_FILES_PER_TRIGGER
+from firewatch.streaming.bronze import MAX_FILES_PER_TRIGGER, read_landing_stream
 
 CORRUPT = "_corrupt_record"
 EXPECTATIONS = RULE_NAMES
@@ -96,20 +97,28 @@ def _ordered_event_schema(inferred: T.StructType) -> T.StructType:
 
 
 def landing_schema(spark: SparkSession, landing: str, layout: StreamLayout) -> T.StructType | None:
-    """The raw table's schema: inferred from the landed files on the first
-    run that finds any, then read back from the job's state on every later
-    run. None while nothing has landed."""
+    """The raw table's schema, inferred from the landed files. Later runs keep
+    the types of known keys, look only at files that are new since, and add
+    keys that these bring. None while nothing has landed."""
+    known, reader = None, spark.read.option("recursiveFileLookup", "true")
     if table_exists(spark, layout.schema_file):
-        text = spark.read.parquet(layout.schema_file).first()[0]
-        return T.StructType.fromJson(json.loads(text))
+        saved = spark.read.parquet(layout.schema_file).orderBy(F.desc("looked_at")).first()
+        known = T.StructType.fromJson(json.loads(saved["schema"]))
+        reader = reader.option("modifiedAfter", saved["looked_at"]).option("timeZone", "UTC")
+    # A minute's overlap covers clocks that differ; looking at a file twice is harmless.
+    now = spark.range(1).select(
+        F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()) - F.expr("INTERVAL 1 MINUTE"),
+                      "yyyy-MM-dd'T'HH:mm:ss")
+    ).first()[0]
     try:
-        inferred = spark.read.option("recursiveFileLookup", "true").json(landing).schema
+        schema = _ordered_event_schema(reader.json(landing).schema)
     except AnalysisException:
-        return None
-    schema = _ordered_event_schema(inferred)
-    spark.createDataFrame([(schema.json(),)], "schema string").coalesce(1).write.mode(
-        "overwrite"
-    ).parquet(layout.schema_file)
+        return known
+    if known is not None:
+        new = [f for f in schema.fields if f.name not in known.fieldNames()]
+        schema = T.StructType([*known.fields, *new])
+    row = spark.createDataFrame([(schema.json(), now)], "schema string, looked_at string")
+    row.coalesce(1).write.mode("append").parquet(layout.schema_file)
     return schema
 
 
@@ -132,14 +141,13 @@ def _stream_table(spark: SparkSession, layout: StreamLayout, name: str, schema:
     )
 
 
+def parse_objects(lines: DataFrame, schema: T.StructType) -> DataFrame:
+    """The fields of every line that is a complete JSON object; other lines are dropped."""
+    return lines.filter(is_json_object("value")).select(F.from_json("value", schema).alias("_o")).select("_o.*")
+
+
 def bronze_raw_stream(spark: SparkSession, landing: str, schema: T.StructType) -> DataFrame:
-    return (
-        spark.readStream.schema(schema)
-        .option("recursiveFileLookup", "true")
-        .option("mode", "DROPMALFORMED")
-        .option("maxFilesPerTrigger", MAX_FILES_PER_TRIGGER)
-        .json(landing)
-    )
+    return parse_objects(read_landing_stream(spark, landing), schema)
 
 
 def with_event_time(raw: DataFrame) -> DataFrame:
@@ -157,39 +165,34 @@ def silver_expect(bronze: DataFrame) -> DataFrame:
 
 
 class _DropCounter(StreamingQueryListener):
-    """Sums the per-expectation failure counts observed in each micro-batch."""
+    """Sums the failure counts observed in each micro-batch, by query run.
+
+    A listener hears every query of the session, so counts are kept apart by
+    run id. A run's end is reported after all its batches."""
 
     def __init__(self, metric: str):
         self.metric = metric
-        self.totals: dict[str, int] = {}
-        self.batches: set[int] = set()
+        self.totals: dict[str, Counter] = defaultdict(Counter)
+        self.ended: dict[str, threading.Event] = defaultdict(threading.Event)
 
     def onQueryStarted(self, event):
         pass
 
     def onQueryProgress(self, event):
-        progress = event.progress
-        if progress.batchId in self.batches:
-            return
-        self.batches.add(progress.batchId)
-        row = progress.observedMetrics.get(self.metric)
+        row = event.progress.observedMetrics.get(self.metric)
         if row is not None:
-            for k, v in row.asDict().items():
-                self.totals[k] = self.totals.get(k, 0) + int(v or 0)
+            self.totals[str(event.progress.runId)].update({k: int(v or 0) for k, v in row.asDict().items()})
 
     def onQueryIdle(self, event):
         pass
 
     def onQueryTerminated(self, event):
-        pass
+        self.ended[str(event.runId)].set()
 
-    def wait_for(self, query, timeout_s: float = 60.0) -> None:
-        """Progress events arrive asynchronously; wait until every batch the
-        query reported has been counted."""
-        expected = {p.batchId for p in query.recentProgress if p.numInputRows is not None}
-        deadline = time.monotonic() + timeout_s
-        while not expected <= self.batches and time.monotonic() < deadline:
-            time.sleep(0.05)
+    def of(self, query) -> Counter:
+        """The totals of a query that has ended."""
+        self.ended[str(query.runId)].wait()
+        return self.totals[str(query.runId)]
 
 
 def run_streaming_pipeline(
@@ -212,11 +215,10 @@ def run_streaming_pipeline(
     counter = _DropCounter("expectation_drops")
     spark.streams.addListener(counter)
     try:
-        q = _run(expect_or_drop(observed), layout, "silver")
-        counter.wait_for(q)
+        totals = counter.of(_run(expect_or_drop(observed), layout, "silver"))
     finally:
         spark.streams.removeListener(counter)
-    drops = {name: counter.totals.get(name, 0) for name in EXPECTATIONS}
+    drops = {name: totals[name] for name in EXPECTATIONS}
     spark.createDataFrame(
         [(k, v) for k, v in drops.items()], "rule string, dropped_rows long"
     ).withColumn("logged_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
@@ -237,13 +239,14 @@ def run_streaming_pipeline(
 
 
 def read_stream_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read one of the job's tables (through its sink log: committed files only)."""
-    return spark.read.parquet(StreamLayout(root).table(name))
+    """Read one of the job's tables (through its sink log: committed files only),
+    with columns that only later files have."""
+    return spark.read.option("mergeSchema", "true").parquet(StreamLayout(root).table(name))
 
 
 def refresh_gold(spark: SparkSession, layout: StreamLayout) -> None:
     """Recompute hourly gold from the whole enriched table and replace it."""
-    enriched = spark.read.parquet(layout.table("enriched"))
+    enriched = read_stream_table(spark, layout.root, "enriched")
     overwrite_table(hourly_described_events(enriched), layout.table("gold"))
 
 

@@ -101,7 +101,7 @@ def test_score_frames_with_model(spark):
 
         return predict
 
-    out = {r.frame_idx: r.scores for r in V.score_frames(V.resize_frames(frames), make).collect()}
+    out = {r.frame_idx: r.scores for r in V.score_frames(frames, make).collect()}
     assert out[1] is None and out[0][0] == pytest.approx(10.0)
 
 

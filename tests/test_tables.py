@@ -4,6 +4,9 @@ saved value."""
 
 import datetime as dt
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from firewatch.sources.tables import Bookmark, overwrite_table, read_table, register_table
 from pyspark.sql import types as T
 
@@ -18,27 +21,30 @@ def test_plain_folder_registers_as_partitioned_table(spark, tmp_path):
     overwrite_table(spark.createDataFrame(ROWS, SCHEMA), path, ["partition_date", "partition_hour"])
     assert {r.partition_hour for r in read_table(spark, path, SCHEMA).collect()} == {"07", "23", None}
     register_table(spark, "plain_t", path, SCHEMA, ["partition_date", "partition_hour"])
+    register_table(spark, "plain_t", path, SCHEMA, ["partition_date", "partition_hour"])  # again, with nothing new
     assert spark.sql("SHOW PARTITIONS plain_t").count() == 3
     assert spark.table("plain_t").count() == 3
 
 
-def test_stream_sink_registers_as_typed_view(spark, tmp_path):
-    src = str(tmp_path / "src")
-    spark.createDataFrame(ROWS, SCHEMA).write.parquet(src)
-    q = (
-        spark.readStream.schema(SCHEMA).parquet(src).writeStream.format("parquet")
-        .partitionBy("partition_date", "partition_hour")
-        .option("checkpointLocation", str(tmp_path / "ck")).trigger(availableNow=True).start(str(tmp_path / "sink"))
-    )
-    q.awaitTermination()
-    register_table(spark, "sink_t", str(tmp_path / "sink"), SCHEMA, ["partition_date", "partition_hour"])
-    assert {r.partition_hour for r in spark.table("sink_t").collect()} == {"07", "23", None}
+def test_registering_leaves_other_tables_alone(spark, tmp_path):
+    spark.createDataFrame(ROWS, SCHEMA).write.parquet(str(tmp_path / "a"))
+    register_table(spark, "taken_t", str(tmp_path / "a"), SCHEMA)
+    with pytest.raises(AnalysisException):
+        register_table(spark, "taken_t", str(tmp_path / "b"), SCHEMA)
+    assert spark.table("taken_t").count() == 3
 
 
-def test_bookmark(spark, tmp_path):
+def test_bookmark_survives_a_clock_change(spark, tmp_path):
     mark = Bookmark(spark, str(tmp_path / "bm"))
     assert mark.load() is None
-    mark.save(dt.datetime(2024, 1, 2))
+    # 00:30 UTC on the day that Berlin's clocks go back, when 02:30 comes twice.
+    moment = int(dt.datetime(2024, 10, 27, 0, 30, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
+    mark.save(moment)
     mark.save(None)
-    mark.save(dt.datetime(2024, 1, 1))
-    assert mark.load() == dt.datetime(2024, 1, 2)
+    mark.save(moment - 1)
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+        assert mark.load() == moment
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -106,7 +106,7 @@ def test_streaming_chain_counts(bronze, devices):
 
 
 def test_bookmark_filter(bronze):
-    assert rows_after_bookmark(bronze, dt.datetime(2024, 1, 8, 9, 0, 0), None).count() == 6
+    assert rows_after_bookmark(bronze, int(dt.datetime(2024, 1, 8, 9, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000, None).count() == 6
     assert rows_after_bookmark(bronze, None, None).count() == 13
 
 
