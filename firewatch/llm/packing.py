@@ -11,7 +11,10 @@ Spark then hands the places out to the pieces.
 from __future__ import annotations
 
 import os
+import string
+import unicodedata
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,34 +26,52 @@ from pyspark.sql import functions as F
 from firewatch.llm.ranking import ranked
 from firewatch.plans.workspace import Rounds
 
-#: Words whose ids a worker remembers.
-MEMORY_WORDS = 400_000
+#: Distinct words after which a worker forgets those it has encoded.
+MEMORY_WORDS = 1_000_000
+#: ASCII characters that are neither letters, digits nor white space.
+MARKS = string.punctuation.encode()
+#: First character after the Latin letters.
+LATIN_END = "\u0250"
 
 
 class WordTokenizer:
     """Encodes each distinct word once.
 
-    For tokenizers that drop white space and never join what it separates.
+    For byte-level vocabularies that ignore case and drop white space, and
+    whose letters never share a token with what follows them. Words of Latin
+    letters go straight to the vocabulary's model, which is faster.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(path)
+        self._model = self._tokenizer.model
+        self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self._ids: dict[bytes, bytes] = {}
 
-    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
-        for text in texts:
-            words = text.split()
-            new = [w for w in set(words) if w not in self._ids]
-            if len(self._ids) + len(new) > MEMORY_WORDS:
-                self._ids.clear()
-                new = list(set(words))
-            found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            self._ids.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            yield b"".join([self._ids[w] for w in words])
+    def _encode_word(self, word: bytes) -> bytes:
+        letters = word.rstrip(MARKS)
+        text = unicodedata.normalize("NFC", letters.decode()).lower()
+        if text.isalpha() and max(text) < LATIN_END:
+            if not text.isascii():
+                text = self._as_bytes.pre_tokenize_str(text)[0][0]
+            ids = array("I", [t.id for t in self._model.tokenize(text)]).tobytes()
+            return ids + self._encode(word[len(letters) :]) if len(letters) < len(word) else ids
+        return array("I", self._tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+
+    def _encode(self, word: bytes) -> bytes:
+        ids = self._ids.get(word)
+        if ids is None:
+            ids = self._ids[word] = self._encode_word(word)
+        return ids
+
+    def encode(self, text: bytes) -> bytes:
+        """The ids of a text as unsigned 32-bit numbers."""
+        if len(self._ids) > MEMORY_WORDS:
+            self._ids.clear()
+        return b"".join(map(self._encode, text.split()))
 
 
 @lru_cache(maxsize=1)
@@ -70,10 +91,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            texts = [t.as_py() or b"" for t in batch.column(1).cast(pa.large_binary())]
             rows = []
-            for doc_id, ids in zip(batch.column(0).to_pylist(), tokenizer.encode(texts)):
-                ids += np.array([end_id], "<u4").tobytes()
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+                ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
                 for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[first : first + 4 * capacity]
                     rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own),
