@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from html.parser import HTMLParser
 
 #: Elements without an end tag.
@@ -26,6 +27,12 @@ def words_of(value: str) -> set[str]:
     return {w.lower() for w in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", value)}
 
 
+@lru_cache(maxsize=10_000)
+def _described(tag: str, class_: str | None, id_: str | None, role: str | None) -> tuple[set[str], str]:
+    """An element's names and its own part of the style; sites repeat most of them."""
+    return words_of(" ".join(filter(None, (class_, id_, role)))), f"/{tag}.{' '.join(sorted((class_ or id_ or '').split()))}"
+
+
 class Element:
     """An open element: its tag, the words of its class, id and role, and its
     style, which is the tag with class, after that of its parent."""
@@ -33,10 +40,9 @@ class Element:
     __slots__ = ("tag", "names", "style", "state")
 
     def __init__(self, tag: str, attributes: dict[str, str | None], parent: Element | None):
-        kind = attributes.get("class") or attributes.get("id") or ""
         self.tag, self.state = tag, None
-        self.names = words_of(" ".join(filter(None, map(attributes.get, ("class", "id", "role")))))
-        self.style = f"{parent.style if parent else ''}/{tag}.{' '.join(sorted(kind.split()))}"
+        self.names, own = _described(tag, *map(attributes.get, ("class", "id", "role")))
+        self.style = parent.style + own if parent else own
 
 
 class PageReader(HTMLParser):
@@ -63,10 +69,14 @@ class PageReader(HTMLParser):
         self.close()
         self._end(0)
 
+    def updatepos(self, i: int, j: int) -> int:
+        return j  # line numbers, which the base class counts here, aren't used
+
     def _flush(self) -> None:
-        if text := " ".join("".join(self._text).split()):
-            self.block(text)
-        self._text.clear()
+        if self._text:
+            if text := " ".join("".join(self._text).split()):
+                self.block(text)
+            self._text.clear()
 
     def _end(self, depth: int) -> None:
         """Closes the open elements from ``depth`` on."""
