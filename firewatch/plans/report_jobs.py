@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from firewatch.operators import devices as D
 from firewatch.operators import graph as G
+from firewatch.operators import patterns, proximity
 from firewatch.operators import reports as R
 from firewatch.operators import sketches as S
 from firewatch.operators.flatten import flatten_users_outer
@@ -103,6 +104,21 @@ def location_threat_trend(spark: SparkSession, folder: str) -> DataFrame:
     return R.location_threat_trend(bronze_rows(spark, folder))
 
 
+def allowed_after_blocks(spark: SparkSession, folder: str) -> DataFrame:
+    """Connections allowed soon after repeated blocks: possible break-ins."""
+    return proximity.allowed_after_blocks(bronze_rows(spark, folder))
+
+
+def users_at_two_sites(spark: SparkSession, folder: str) -> DataFrame:
+    """Users active at two sites within ten minutes: possibly shared accounts."""
+    return proximity.users_at_two_sites(_silver(spark, folder))
+
+
+def threat_patterns(spark: SparkSession, folder: str) -> DataFrame:
+    """Attribute combinations that recur in threats, with their lift."""
+    return patterns.threat_patterns(bronze_rows(spark, folder))
+
+
 def user_threats_weekly(spark: SparkSession, folder: str) -> DataFrame:
     return R.user_threats_weekly(_silver(spark, folder))
 

@@ -24,7 +24,7 @@ from firewatch.plans import batch
 from firewatch.plans.workspace import new_workspace, use_utc
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, HOURLY_GOLD_SCHEMA, SILVER_COLUMNS
 from firewatch.sources import landing as L
-from firewatch.sources.tables import Bookmark, max_event_time, read_input, read_table
+from firewatch.sources.tables import Bookmark, append_table, max_event_time, read_input, read_table
 from firewatch.streaming.bronze import ingest_available
 
 # Catalog name of the bronze table; each workspace adds its own ending.
@@ -126,6 +126,17 @@ def event_time_bookmark(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("max_date timestamp").parquet(mark.path).agg(F.max("max_date").alias("max_date"))
 
 
+def event_history_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append landed events to the stored history together with the sensor's
+    build, a column that the history lacks, and read both as one table."""
+    events, lines, _ = load_inputs(spark, folder)
+    path = f"{new_workspace(spark, 'event_history_append')}/events"
+    append_table(events.select(*EVENT_COLUMNS), path)
+    build = F.get_json_object("value", "$.sensor_build").alias("sensor_build")
+    append_table(L.good_events(lines, extra=["value"]).select(*EVENT_COLUMNS, build), path)
+    return spark.read.option("mergeSchema", "true").parquet(path).select(*EVENT_COLUMNS, "sensor_build")
+
+
 # --- silver and gold ----------------------------------------------------------
 
 
