@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firewatch.llm.htmltree import HIDDEN, Element, PageReader
+from firewatch.plans.workspace import Rounds
 
 #: Elements that are not part of an article by their meaning.
 ASIDE_TAGS = {"nav", "footer", "aside", "form", "button", "select", "menu", "dialog"} | HIDDEN
@@ -139,5 +140,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
             texts = [main_text(html, set(styles or ())) for html, styles in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    known = pages.join(template_styles(pages.where("host != ''")), "host", "left")
+    # Stored first, the styles have a known size: while they are few, pages stay where they are read.
+    styles = Rounds(pages.sparkSession, "styles").keep(template_styles(pages.where("host != ''")))
+    known = pages.join(styles, "host", "left")
     return known.select("page_id", "url", "html", "styles").mapInArrow(extract, "page_id long, url string, text string")
