@@ -25,6 +25,8 @@ from firewatch.llm.bytespans import SpanHasher, rows_of_bytes, runs, text_slices
 IDENTITY_LANES = 8  # of 64 bits
 LIKENESS_LANES = 256  # of 16 bits
 WINDOW_BYTES = 12
+#: Texts whose lanes a worker holds at once.
+ROWS = 500
 
 
 def fingerprint_arrays(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +102,7 @@ def with_fingerprints(texts: DataFrame, columns: dict[str, str], compare: dict[s
     schema = ", ".join([*types, *(f"`{c}` string" for c in kept.values()), *(f"`{c}` double" for c in compare)])
 
     def compute(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(i, ROWS) for whole in batches for i in range(0, whole.num_rows, ROWS)):
             lanes = {c: fingerprint_arrays(batch.column(c)) for c in used}
             yield pa.RecordBatch.from_arrays(
                 [batch.column(c) for c in rest]
