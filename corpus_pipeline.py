@@ -41,7 +41,7 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Pieces of documents and their places in sequences of 2048 tokens."""
+    """Pieces of documents as token ids and their places in sequences of 2048 tokens."""
     return pack_documents(docs, word_tokenizer_file(), capacity=2048)
 
 

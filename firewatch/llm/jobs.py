@@ -80,8 +80,11 @@ def mixed_word_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's pieces, packed into sequences of at most 2048 tokens."""
-    return pack_documents(table(spark, folder, "documents"), word_tokenizer_file(), capacity=2048)
+    """Every document's pieces, packed into sequences of at most 2048 tokens.
+
+    A checksum stands for the token ids of a piece.
+    """
+    return pack_documents(table(spark, folder, "documents"), word_tokenizer_file(), capacity=2048).drop("ids")
 
 
 def word_tokenizer_file() -> str:

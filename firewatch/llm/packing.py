@@ -80,8 +80,8 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = False) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32) of every piece, and its ids on demand.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, ids) of every piece.
 
     A document is its token ids and ``end_id``; a null text is empty. Only a
     document longer than ``capacity`` is cut, into full pieces and a last one.
@@ -91,19 +91,22 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            rows = []
+            rows, texts = [], []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
                 ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
+                texts.append(ids)
                 for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[first : first + 4 * capacity]
-                    rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own),
-                                 np.frombuffer(own, "<u4").astype(np.int64) if with_ids else None))
-            columns = list(zip(*rows))[: len(names)] or [[]] * len(names)
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
-
-    names = ["doc_id", "piece", "start", "length", "ids_crc32"] + ["ids"] * with_ids
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.list_(pa.int64())]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long" + ", ids array<long>" * with_ids
+                    rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own)))
+            columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)]
+            # Pieces follow one another, so their lengths say where each one's ids begin.
+            begins = np.concatenate([[0], np.cumsum(columns[3].to_numpy())]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+            yield pa.RecordBatch.from_arrays([*columns, ids], names)
+
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -262,6 +265,6 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Tokenises whole documents and packs them: one row per piece with its place."""
+    """Tokenises whole documents and packs them: one row per piece with its token ids and place."""
     rounds = Rounds(docs.sparkSession, "packing")
     return pack(rounds.keep(token_pieces(docs, tokenizer_path, capacity)), capacity)

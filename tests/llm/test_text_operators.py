@@ -19,7 +19,7 @@ from firewatch.llm import maintext, simhash, warc
 from firewatch.llm.bytespans import IS_SPACE, SpanHasher, runs, text_slices
 from firewatch.llm.language import fit_languages, predict_languages
 from firewatch.llm.mixing import fit_budget, mix_sources, mixed_documents
-from firewatch.llm.packing import WordTokenizer, fewest_bins, pack, pack_lengths
+from firewatch.llm.packing import WordTokenizer, fewest_bins, pack, pack_documents, pack_lengths
 from firewatch.llm.quality import fit_quality, isotonic, statistics
 from firewatch.llm.ranking import ranked
 from firewatch.llm.scoring import kept, scored
@@ -256,6 +256,18 @@ def test_places_are_gapless_also_for_repeated_pieces(spark):
     assert pack(spark.createDataFrame([], "doc_id long, piece int, length long"), 64).count() == 0
 
 
+def test_packed_sequences_hold_the_token_ids_of_all_texts(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["one two three", "four five " * 20, "", None, "漢字"]
+    got = pack_documents(frame(spark, texts), path, capacity=16).orderBy("doc_id", "piece").collect()
+    found = {i: [] for i in range(len(texts))}
+    for r in got:
+        assert r.start == len(found[r.doc_id]) and r.length == len(r.ids)
+        found[r.doc_id] += r.ids
+    whole = Tokenizer.from_file(path)
+    assert found == {i: [*whole.encode(t or "", add_special_tokens=False).ids, 0] for i, t in enumerate(texts)}
+
+
 def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(10)
     rows = [(i, rng.normal(size=12).round(1).tolist()) for i in range(400)]
