@@ -17,6 +17,9 @@ INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "
 #: Elements that never hold readable text.
 HIDDEN = {"head", "title", "script", "style", "noscript", "template", "svg", "iframe", "object"}
 
+#: Elements that a head can hold. Any other one begins the body, and so does text.
+HEAD_TAGS = {"html", "head", "title", "base", "link", "meta", "style", "script", "noscript", "template"}
+
 #: An open element of these ends where another of its kind begins.
 SELF_ENDING = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
@@ -50,7 +53,8 @@ class PageReader(HTMLParser):
 
     Character references are decoded. A block is the text between two tags that
     aren't inline, with white space as single spaces; empty ones are skipped.
-    Unclosed elements end with their parent.
+    Unclosed elements end with their parent, and an unclosed head where the
+    body begins.
     """
 
     def __init__(self) -> None:
@@ -84,7 +88,15 @@ class PageReader(HTMLParser):
         while len(self.open) > depth:
             self.closed(self.open.pop())
 
+    def _end_head(self) -> None:
+        if self.open and self.open[-1].tag == "head":
+            self._end(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.handle_endtag("head")
+        elif tag not in HEAD_TAGS:
+            self._end_head()
         if tag in INLINE:
             self._text.append(" " if tag == "br" else "")
             return
@@ -108,5 +120,7 @@ class PageReader(HTMLParser):
                 return self._end(depth)
 
     def handle_data(self, data: str) -> None:
+        if not data.isspace():
+            self._end_head()
         if not self.open or self.open[-1].tag not in HIDDEN:
             self._text.append(data)

@@ -32,6 +32,9 @@ ASIDE_NAMES = {
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 
+#: Those of them that readers' comments have, and articles that are comments.
+COMMENT_NAMES = {"comment", "comments"}
+
 #: Elements that hold a page's main text where there are any.
 MAIN_TAGS = {"article", "main"}
 
@@ -41,8 +44,10 @@ JUDGED_TAGS = {"div", "section", "header", "ul", "ol", "dl", "table", "fieldset"
 
 def is_aside(element: Element, in_main: bool) -> bool:
     """Whether an element says that it isn't part of the article."""
-    if element.tag in MAIN_TAGS | {"html", "body"}:
-        return "comment" in element.names or "comments" in element.names
+    if element.tag in {"html", "body"}:
+        return False
+    if element.tag in MAIN_TAGS:
+        return bool(element.names & COMMENT_NAMES)
     return element.tag in ASIDE_TAGS or bool(element.names & ASIDE_NAMES) or element.tag == "header" and not in_main
 
 
@@ -68,26 +73,57 @@ class _Styles(PageReader):
 
 
 class _MainText(PageReader):
-    """Collects the blocks that belong to the article."""
+    """Collects text blocks, each with the asides around it.
+
+    Names mislead: a frame around the whole page may be called after the
+    sidebar in it. So the page's article is found first, as the article or main
+    element with the most text of its own, and what encloses it is no aside.
+    """
 
     def __init__(self, template: set[str]) -> None:
         super().__init__()
-        self._template, self._skipped, self._main = template, 0, 0
-        self.inside: list[str] = []
-        self.outside: list[str] = []
+        self._template, self._removed = template, 0
+        self._asides: tuple[Element, ...] = ()
+        self._mains: list[Element] = []
+        #: (text, innermost article or main element, asides around the text)
+        self._blocks: list[tuple[str, Element | None, tuple[Element, ...]]] = []
 
     def opened(self, element: Element) -> None:
-        element.state = is_aside(element, self._main > 0) or element.style in self._template
-        self._skipped += element.state
-        self._main += element.tag in MAIN_TAGS
+        removed = element.tag in HIDDEN or element.style in self._template
+        aside = is_aside(element, bool(self._mains))
+        self._removed += removed
+        if aside:
+            self._asides += (element,)
+        if element.tag in MAIN_TAGS:
+            self._mains.append(element)
+        element.state = removed, aside, self._asides
 
     def closed(self, element: Element) -> None:
-        self._skipped -= element.state
-        self._main -= element.tag in MAIN_TAGS
+        removed, aside, _ = element.state
+        self._removed -= removed
+        if aside:
+            self._asides = self._asides[:-1]
+        if element.tag in MAIN_TAGS:
+            self._mains.pop()
 
     def block(self, text: str) -> None:
-        if not self._skipped:
-            (self.inside if self._main else self.outside).append(text)
+        if not self._removed:
+            self._blocks.append((text, self._mains[-1] if self._mains else None, self._asides))
+
+    def _around_article(self) -> tuple[Element, ...]:
+        """The asides that enclose the page's article; none if most text is outside such elements."""
+        sizes: dict[Element | None, int] = {}
+        for text, main, asides in self._blocks:
+            is_comment = main and main.state[1] and any(e.names & COMMENT_NAMES for e in asides if e is not main)
+            if not is_comment and asides == (main.state[2] if main else ()):  # else it is in an aside within
+                sizes[main] = sizes.get(main, 0) + len(text)
+        article = max(sizes, key=sizes.get, default=None)
+        return article.state[2] if article else ()
+
+    def text(self) -> str:
+        around = self._around_article()
+        shown = [(text, main) for text, main, asides in self._blocks if asides == around[: len(asides)]]
+        return "\n".join([text for text, main in shown if main] or [text for text, _ in shown])
 
 
 def main_text(html: str | None, template: set[str] = frozenset()) -> str:
@@ -98,7 +134,7 @@ def main_text(html: str | None, template: set[str] = frozenset()) -> str:
     """
     page = _MainText(template)
     page.read(html or "")
-    return "\n".join(page.inside or page.outside)
+    return page.text()
 
 
 def template_styles(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:

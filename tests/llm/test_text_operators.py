@@ -294,6 +294,25 @@ def test_main_text_of_one_page():
     assert maintext.main_text("plain <i>words") == "plain words"
 
 
+@pytest.mark.parametrize("before, after", [
+    ('<body><div class="layout-with-sidebar">', "</div>"),
+    ('<body class="no-comments"><form id="page">', "</form>"),
+    ("<head><title>T</title><body>", ""),
+    ("<head><title>T</title><noscript><p>Off</p></noscript>", ""),
+])
+def test_an_article_is_found_whatever_encloses_it(before, after):
+    more = '<div class="related"><article>Other</article></div><div class="comments"><article class="comment">Yes</article></div>'
+    assert maintext.main_text(f"<html>{before}<article><p>The whole story</p></article>{more}{after}") == "The whole story"
+    assert maintext.main_text(f"<html>{before}<main><p>The whole story</p>{more}</main>{after}") == "The whole story"
+
+
+def test_text_begins_the_body_and_teasers_are_no_article():
+    assert maintext.main_text("<head><meta charset=utf-8>\n<b>Plain</b> text") == "Plain text"
+    comment = '<div class="comments"><article class="comment">Much longer than the story itself</article></div>'
+    assert maintext.main_text("<article>The whole story</article>" + comment) == "The whole story"
+    assert maintext.main_text('<div>The whole story</div><div class="related"><article>Other</article></div>') == "The whole story"
+
+
 def test_branches_shared_by_a_site_are_removed(spark):
     page = '<body><div class="box1"><p>Call us any time</p></div><div class="story"><p>News {0}</p><p>of {1}</p></div></body>'
     rows = [(i, f"https://Site.example/{i}", page.format(i, i * i)) for i in range(20)]
