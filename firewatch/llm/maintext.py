@@ -4,9 +4,10 @@ Pages of one host share templates. Their element trees are merged into a style
 tree, whose nodes are elements with the same tags and classes above them. A
 node matters if it looks or reads differently from page to page: its importance
 is the entropy of its layouts (which elements it holds) and of its contents
-over the pages that have it. Branches of low importance are template and are
-removed from every page; so are elements that say what they are, such as
-menus, adverts or reader comments, of which a single page is enough to tell.
+over the pages that have it. Where importance is low, the contents that most
+pages share are template and are removed; a page with other content there keeps
+it. Removed are also elements that say what they are, such as menus, adverts or
+reader comments, of which a single page is enough to tell.
 """
 
 from __future__ import annotations
@@ -51,6 +52,11 @@ def is_aside(element: Element, in_main: bool) -> bool:
     return element.tag in ASIDE_TAGS or bool(element.names & ASIDE_NAMES) or element.tag == "header" and not in_main
 
 
+def with_block(content: int, text: str) -> int:
+    """The code of an element's content after one more block."""
+    return zlib.crc32(text.encode("utf-8", "replace"), content)
+
+
 class _Styles(PageReader):
     """Collects (style, layout, content) of the judged elements of a page."""
 
@@ -69,7 +75,7 @@ class _Styles(PageReader):
 
     def block(self, text: str) -> None:
         for element in self.open:
-            element.state[1] = zlib.crc32(text.encode("utf-8", "replace"), element.state[1])
+            element.state[1] = with_block(element.state[1], text)
 
 
 class _MainText(PageReader):
@@ -80,45 +86,53 @@ class _MainText(PageReader):
     element with the most text of its own, and what encloses it is no aside.
     """
 
-    def __init__(self, template: set[str]) -> None:
+    def __init__(self, template: dict[str, set[int]]) -> None:
         super().__init__()
-        self._template, self._removed = template, 0
+        self._template, self._hidden = template, 0
+        #: [element, its content so far, number of blocks before it]
+        self._judged: list[list] = []
         self._asides: tuple[Element, ...] = ()
         self._mains: list[Element] = []
         #: (text, innermost article or main element, asides around the text)
         self._blocks: list[tuple[str, Element | None, tuple[Element, ...]]] = []
 
     def opened(self, element: Element) -> None:
-        removed = element.tag in HIDDEN or element.style in self._template
+        self._hidden += element.tag in HIDDEN
+        if element.style in self._template:
+            self._judged.append([element, 0, len(self._blocks)])
         aside = is_aside(element, bool(self._mains))
-        self._removed += removed
         if aside:
             self._asides += (element,)
         if element.tag in MAIN_TAGS:
             self._mains.append(element)
-        element.state = removed, aside, self._asides
+        element.state = aside, self._asides
 
     def closed(self, element: Element) -> None:
-        removed, aside, _ = element.state
-        self._removed -= removed
-        if aside:
+        self._hidden -= element.tag in HIDDEN
+        if self._judged and self._judged[-1][0] is element:
+            _, content, first = self._judged.pop()
+            if content in self._template[element.style]:
+                del self._blocks[first:]
+        if element.state[0]:
             self._asides = self._asides[:-1]
         if element.tag in MAIN_TAGS:
             self._mains.pop()
 
     def block(self, text: str) -> None:
-        if not self._removed:
+        for judged in self._judged:
+            judged[1] = with_block(judged[1], text)
+        if not self._hidden:
             self._blocks.append((text, self._mains[-1] if self._mains else None, self._asides))
 
     def _around_article(self) -> tuple[Element, ...]:
         """The asides that enclose the page's article; none if most text is outside such elements."""
         sizes: dict[Element | None, int] = {}
         for text, main, asides in self._blocks:
-            is_comment = main and main.state[1] and any(e.names & COMMENT_NAMES for e in asides if e is not main)
-            if not is_comment and asides == (main.state[2] if main else ()):  # else it is in an aside within
+            is_comment = main and main.state[0] and any(e.names & COMMENT_NAMES for e in asides if e is not main)
+            if not is_comment and asides == (main.state[1] if main else ()):  # else it is in an aside within
                 sizes[main] = sizes.get(main, 0) + len(text)
         article = max(sizes, key=sizes.get, default=None)
-        return article.state[2] if article else ()
+        return article.state[1] if article else ()
 
     def text(self) -> str:
         around = self._around_article()
@@ -126,23 +140,28 @@ class _MainText(PageReader):
         return "\n".join([text for text, main in shown if main] or [text for text, _ in shown])
 
 
-def main_text(html: str | None, template: set[str] = frozenset()) -> str:
+def main_text(html: str | None, template: dict[str, set[int]] | None = None) -> str:
     """The article's blocks, one per line; empty if there are none.
 
-    ``template`` has the styles of branches to remove. A page without an
-    article or main element gives all its text outside the removed branches.
+    ``template`` has the contents to remove by the style of their branch. A page
+    without an article or main element gives all its text outside the removed
+    branches.
     """
-    page = _MainText(template)
+    page = _MainText(template or {})
     page.read(html or "")
     return page.text()
 
 
-def template_styles(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
-    """(host, styles): the styles of low importance on each host.
+def template_branches(pages: DataFrame, least_importance: float = 0.3, least_pages: int = 5) -> DataFrame:
+    """(host, branches): the style and content of each host's template branches.
 
     A node's importance is the greater of its layout and content entropy,
     relative to the most there could be. Copies of a page count once. A node
     on fewer than ``least_pages`` different pages is never judged.
+
+    Entropy is the mean surprise of the contents. So in a node of low importance
+    those contents are template whose own surprise, relative to the same most,
+    is low too. What few of its pages have isn't.
     """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,11 +178,18 @@ def template_styles(pages: DataFrame, least_importance: float = 0.3, least_pages
     names = ["host", "style", "kind", "value", "page"]
     nodes = pages.select("host", "html").mapInArrow(collect, "host string, style string, kind int, value long, page long")
     counts = nodes.distinct().groupBy("host", "style", "kind", "value").agg(F.count("*").alias("n"))
+    rounds = Rounds(pages.sparkSession, "styles")
+    counts = rounds.keep(counts)
     total, n = F.sum("n"), F.col("n")
     entropy = F.log(total) - F.sum(n * F.log(n)) / total
     judged = counts.groupBy("host", "style", "kind").agg(total.alias("pages"), (entropy / F.log(total)).alias("importance"))
-    low = judged.where(F.col("pages") >= least_pages).groupBy("host", "style").agg(F.max("importance").alias("importance"))
-    return low.where(F.col("importance") < least_importance).groupBy("host").agg(F.collect_list("style").alias("styles"))
+    low = judged.where(F.col("pages") >= least_pages).groupBy("host", "style").agg(
+        F.max("importance").alias("importance"), F.max(F.when(F.col("kind") == 1, F.col("pages"))).alias("pages"))
+    low = rounds.keep(low.where(F.col("importance") < least_importance).select("host", "style", "pages"))
+    # No content on fewer pages can pass, which leaves few rows to join.
+    shared = counts.where((F.col("kind") == 1) & (n > least_pages ** (1 - least_importance)))
+    template = shared.join(low, ["host", "style"]).where(1 - F.log(n) / F.log("pages") < least_importance)
+    return rounds.keep(template.groupBy("host").agg(F.collect_list(F.struct("style", F.col("value").alias("content"))).alias("branches")))
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -173,10 +199,14 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html, set(styles or ())) for html, styles in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
+            texts = []
+            for html, branches in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
+                template: dict[str, set[int]] = {}
+                for branch in branches or ():
+                    template.setdefault(branch["style"], set()).add(branch["content"])
+                texts.append(main_text(html, template))
             yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
-    # Stored first, the styles have a known size: while they are few, pages stay where they are read.
-    styles = Rounds(pages.sparkSession, "styles").keep(template_styles(pages.where("host != ''")))
-    known = pages.join(styles, "host", "left")
-    return known.select("page_id", "url", "html", "styles").mapInArrow(extract, "page_id long, url string, text string")
+    # Stored first, the branches have a known size: while they are few, pages stay where they are read.
+    known = pages.join(template_branches(pages.where("host != ''")), "host", "left")
+    return known.select("page_id", "url", "html", "branches").mapInArrow(extract, "page_id long, url string, text string")

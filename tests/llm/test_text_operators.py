@@ -321,6 +321,13 @@ def test_branches_shared_by_a_site_are_removed(spark):
     assert got[3] == "News 3\nof 9" and got[50] == "Call us any time\nNews 1\nof 2" and got[51] == got[52] == ""
 
 
+def test_a_page_keeps_its_own_content_where_most_of_its_site_repeats(spark):
+    page = '<body><div class="menu">{0}</div><div class="content"><p>{1}</p></div><div class="box1"><p>Call us</p></div></body>'
+    rows = [(i, f"https://site.example/{i}", page.format(i, "Please log in" if i < 38 else f"Story {i}")) for i in range(40)]
+    got = {r.page_id: r.text for r in maintext.extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: "" if i < 38 else f"Story {i}" for i in range(40)}
+
+
 def response(record_id, html, **headers):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nServer: demo\r\n\r\n" + html.encode()
     own = {"WARC-Type": "response", "WARC-Record-ID": record_id, "WARC-Date": "2024-01-01T00:00:00Z", **headers}
