@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firewatch.llm.ranking import ranked
-from firewatch.plans.workspace import Rounds
+from firewatch.plans.workspace import Rounds, numbered
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
@@ -93,17 +93,20 @@ def source_targets(sizes: DataFrame, share: float, most: float) -> DataFrame:
     return rows.withColumn("target", target).select("source", "source_no", "source_size", "target")
 
 
-def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
+def mix_sources(
+    docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17, keys: tuple[str, ...] = ("doc_id",)
+) -> DataFrame:
     """(doc_id, size, source_size, target, times) of every document.
 
     ``size`` is its number of words, 0 for a null text, and ``times`` how often
     the mix takes it: once for each time the target holds the whole source, and
     once more if it is among those chosen for the rest. A document without
     words adds nothing and is taken only as often as its whole source is.
+    ``keys`` name the columns that tell rows apart; ``doc_id`` must be one.
     """
     rounds = Rounds(docs.sparkSession, "mixing")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = rounds.keep(docs.select("doc_id", "source", size.alias("size")))
+    sizes = rounds.keep(docs.select(*keys, "source", size.alias("size")))
     by_length = rounds.keep(sizes.groupBy("source", "size").agg(F.count("*").alias("n")))
     sources = by_length.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = rounds.keep(source_targets(sources, share, most))
@@ -121,15 +124,21 @@ def mix_sources(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: in
     named = by_length.join(sources, by_length["source"].eqNullSafe(sources["source"])).drop("source")
     schema = "source_no int, size long, n long, source_size long, target double, times int, extra long"
     plans = rounds.keep(named.groupBy("source_no").applyInPandas(plan, schema))
-    numbered = sizes.join(sources.select("source", "source_no"), sizes["source"].eqNullSafe(sources["source"]))
-    rows = numbered.select("doc_id", "source_no", "size").join(plans, ["source_no", "size"])
+    placed = sizes.join(sources.select("source", "source_no"), sizes["source"].eqNullSafe(sources["source"]))
+    rows = placed.select(*keys, "source_no", "size").join(plans, ["source_no", "size"])
     rows = ranked(rows, ["source_no", "size"], "n", F.struct(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
     times = F.col("times") + (F.col("rank") < F.col("extra")).cast("int")
-    return rows.select("doc_id", "size", "source_size", "target", times.alias("times"))
+    return rows.select(*keys, "size", "source_size", "target", times.alias("times"))
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
-    """The documents of the mix, each as often as it is taken."""
-    times = mix_sources(docs, share, most, seed).where("times > 0").groupBy("doc_id").agg(F.max("times").alias("_times"))
-    repeated = docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
+    """The documents of the mix, each as often as it is taken.
+
+    Rows are told apart also where their ids are null or repeated.
+    """
+    rounds = Rounds(docs.sparkSession, "mixed")
+    rows = rounds.keep(numbered(docs))
+    mix = mix_sources(rows, share, most, seed, ("doc_id", "_row"))
+    times = rounds.keep(mix.where("times > 0").select("_row", F.col("times").alias("_times")))
+    repeated = rows.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
     return repeated.select(docs.columns)

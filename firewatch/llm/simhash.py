@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firewatch.operators.graph import components
-from firewatch.plans.workspace import Rounds
+from firewatch.plans.workspace import Rounds, numbered
 
 BITS = 64
 SEED = 42
@@ -149,6 +149,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_bits: int = 2) -> DataFrame:
-    """One document of each group of near duplicates: that with the smallest id."""
-    found = near_duplicates(docs, shingle_words, max_bits)
-    return docs.join(found.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """One document of each group of near duplicates: that with the smallest id.
+
+    Rows are told apart also where their ids are null or repeated; a null id
+    comes last.
+    """
+    rounds = Rounds(docs.sparkSession, "drop_near_duplicates")
+    rows = rounds.keep(numbered(docs))
+    found = near_duplicates(rows.select(F.col("_row").alias("doc_id"), "text"), shingle_words, max_bits)
+    found = rounds.keep(found.select(F.col("doc_id").alias("_row"), "component_id").join(rows.select("_row", "doc_id"), "_row"))
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))["_row"]
+    kept = found.groupBy("component_id").agg(first.alias("_row")).select("_row")
+    dropped = rounds.keep(found.select("_row").join(kept, "_row", "left_anti"))
+    return rows.join(dropped, "_row", "left_anti").select(docs.columns)

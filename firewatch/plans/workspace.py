@@ -12,6 +12,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -39,6 +40,11 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def numbered(rows: DataFrame) -> DataFrame:
+    """Adds ``_row``, a number of its own for each row, which holds once the table is stored."""
+    return rows.withColumn("_row", F.monotonically_increasing_id())
+
+
 class Rounds:
     """Tables that an iterative job writes and reads back, which cuts lineage."""
 

@@ -179,6 +179,16 @@ def test_one_document_of_each_group_of_copies_stays(spark):
     assert simhash.near_duplicates(docs.where("false")).count() == 0
 
 
+def test_rows_with_null_or_repeated_ids_are_told_apart(spark):
+    story, other, third = "a b c d e f", "quite another text here", "one more of these texts"
+    rows = [(1, story), (2, story), (2, other), (3, third), (3, third), (None, third), (None, "without an id it stays")]
+    docs = spark.createDataFrame([(i, t, "en", "s", "x") for i, t in rows], SCHEMA)
+    left = simhash.drop_near_duplicates(docs).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, left))) == sorted(map(str, [(1, story), (2, other), (3, third), rows[-1]]))
+    mixed = mixed_documents(docs, share=2.0).select("doc_id", "text").collect()
+    assert sorted(map(str, map(tuple, mixed))) == sorted(map(str, rows * 2))
+
+
 def test_budget_is_met_exactly_where_a_subset_does():
     rng = np.random.default_rng(6)
     for _ in range(200):
