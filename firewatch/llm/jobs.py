@@ -11,6 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from firewatch.llm.automaton import log_probabilities
+from firewatch.llm.codebooks import compress, digest
+from firewatch.llm.divergence import source_divergence
 from firewatch.llm.language import fit_languages, predict_languages
 from firewatch.llm.maintext import extract_main_text
 from firewatch.llm.mixing import mix_sources
@@ -101,3 +104,27 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its length."""
     return extract_main_text(table(spark, folder, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of eight indexes, with its error, that of all
+    vectors with its label, and a checksum of the codebooks."""
+    coded, books = compress(table(spark, folder, "embeddings"), scale=4096, parts=8, entries=16, rounds=6)
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    code = F.array_join(F.transform("code", lambda i: F.lower(F.lpad(F.hex(i), 2, "0"))), "")
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest(books)).alias("codebooks_sha256"))
+
+
+def source_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How far every source of a language is from each other source, and the
+    terms that set it apart from its language."""
+    return source_divergence(table(spark, folder, "documents"), ranks=200, least_documents=3)
+
+
+def text_log_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log-probability under a model of nine tenths of the
+    documents; the rest is ``held_out``."""
+    docs = table(spark, folder, "documents")
+    scores = log_probabilities(docs, ~in_fold(F.col("doc_id"), 10, 0), order=3)
+    return scores.select("doc_id", in_fold(F.col("doc_id"), 10, 0).alias("held_out"), *scores.columns[1:])
