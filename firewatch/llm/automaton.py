@@ -27,9 +27,9 @@ from firewatch.llm.bytespans import IS_SPACE, SpanHasher, mix, runs, text_slices
 from firewatch.plans.workspace import Rounds, numbered
 
 #: Bytes of text in a block; only a longer text makes a larger one.
-BLOCK_BYTES = 12 << 20
-#: Bytes of text for each shard of the counts, which holds about a fifth as many n-grams.
-SHARD_BYTES = 8 << 20
+BLOCK_BYTES = 8 << 20
+#: Bytes of text for each shard of the counts, which holds up to a sixth as many n-grams of one length.
+SHARD_BYTES = 12 << 20
 
 #: Added to each word's count, one unseen word included.
 WORD_PRIOR = 0.1
@@ -37,8 +37,11 @@ WORD_PRIOR = 0.1
 #: observations for words that don't follow it yet.
 NEW_WORDS, NEW_WORDS_GROWTH = 2.0, 0.8
 
-#: The end of a text, which also stands before its first word. Keys of single words are odd.
-END = np.uint64(1)
+#: The end of a text, which also stands before its first word. Hashes of words are odd.
+END = np.uint64(1 << 40 | 1)
+LONGER = np.uint64(0x9E3779B97F4A7C15)
+#: Bits that a key has less than a hash. With 10^12 n-grams, one key in 70,000 still stands for two.
+KEY_SHIFT = np.uint64(8)
 LOWER = np.arange(256, dtype=np.uint8)
 LOWER[ord("A") : ord("Z") + 1] += 32
 #: Stands for an arc that doesn't exist; log-probabilities are never positive.
@@ -48,9 +51,9 @@ NO_ARC = 1.0
 class Ngrams:
     """The distinct n-grams of a block of texts.
 
-    ``keys`` are their hashes, ascending. ``at[k, p]`` tells which n-gram of
-    k + 1 words ends at token p. Token 0 is an end of text; each text's words
-    and its end follow, ``ends`` being the positions of the ends.
+    ``keys[k]`` are the hashes of those of k + 1 words, ascending, and ``at[k][p]``
+    tells which of them ends at token p. Token 0 is an end of text; each text's
+    words and its end follow, ``ends`` being the positions of the ends.
     """
 
     def __init__(self, texts: pa.Array, order: int):
@@ -59,45 +62,55 @@ class Ngrams:
             data = LOWER[data]
             start, end, row = runs(~IS_SPACE[data], offsets)
             words.append(SpanHasher(data)(start, end) | np.uint64(1))
-            rows.append(row + first)
-        row = np.concatenate([np.zeros(0, np.int64), *rows])
+            rows.append((row + first).astype(np.int32))
+        row = np.concatenate([np.zeros(0, np.int32), *rows])
         tokens = np.full(1 + len(row) + len(texts), END)
         tokens[1 + np.arange(len(row)) + row] = np.concatenate([np.zeros(0, np.uint64), *words])
         self.ends = np.cumsum(np.bincount(row, minlength=len(texts)) + 1)
-        grams = np.zeros((order, len(tokens)), np.uint64)
-        grams[0] = tokens
-        inner = np.zeros(len(tokens), bool)  # an end of text lies between the first and the last word
-        for k in range(1, order):
-            if k > 1:
-                inner[k - 1 :] |= tokens[: len(tokens) - k + 1] == END
-            longer = mix(grams[k - 1, :-1] * np.uint64(0x9E3779B97F4A7C15) + tokens[1:]) & ~np.uint64(1)
-            grams[k, 1:] = np.where(inner[1:] | (np.arange(1, len(tokens)) < k), 0, longer)
-        self.keys, self._first, at = np.unique(grams, return_index=True, return_inverse=True)
-        self.at = at.reshape(grams.shape).astype(np.int32)
-
-    def counts(self, learn: np.ndarray) -> np.ndarray:
+        self.keys, self.at, self._example = [], [], []
+        grams = tokens
+        for k in range(order):
+            if k:
+                # No end of text lies between the first and the last word.
+                whole = (grams[:-1] > 0) & ((tokens[:-1] != END) | (k == 1))
+                grams = np.append(np.uint64(0), np.where(whole, mix(grams[:-1] * LONGER + tokens[1:]), 0))
+            self._number(grams >> KEY_SHIFT)
+
+    def _number(self, keys: np.ndarray) -> None:
+        order = np.argsort(keys)
+        keys = keys[order]
+        new = np.append(True, keys[1:] != keys[:-1])
+        at = np.empty(len(keys), np.int32)
+        at[order] = np.cumsum(new, dtype=np.int32) - 1
+        self.keys.append(keys[new])
+        self.at.append(at)
+        self._example.append(order[new].astype(np.int32))
+
+    def counts(self, learn: np.ndarray) -> list[np.ndarray]:
         """How often each n-gram occurs in the texts marked in ``learn``."""
         learned = np.repeat(learn, np.diff(self.ends, prepend=0))
-        counts = np.zeros(len(self.keys), np.int64)
-        for at in self.at:
-            counts += np.bincount(at[1:][learned], minlength=len(counts))
-        counts[self.keys == 0] = 0
+        counts = [np.bincount(at[1:][learned], minlength=len(keys)) for at, keys in zip(self.at, self.keys)]
+        for n, keys in zip(counts, self.keys):
+            n[keys == 0] = 0  # no n-gram of this length ends there
         return counts
 
-    def weights(self, counts: np.ndarray, n_words: int, n_tokens: int) -> tuple[np.ndarray, np.ndarray]:
-        """(weight of the arc, weight of the failure arc) for each n-gram: as the
-        last step into it, and as the state to leave."""
-        order, width = self.at.shape
-        left = NEW_WORDS * counts**NEW_WORDS_GROWTH
-        probability = (counts + WORD_PRIOR) / (n_tokens + WORD_PRIOR * (n_words + 1))
-        k, place = np.divmod(self._first, width)
-        for size in range(1, order):
-            own = np.flatnonzero((k == size) & (counts > 0))
-            state, shorter = self.at[size - 1, place[own] - 1], self.at[size - 1, place[own]]
-            whole = counts[state] + left[state]
-            probability[own] = (counts[own] + left[state] * probability[shorter]) / whole
-        arcs = np.where((k == 0) | (counts > 0), np.log10(probability), NO_ARC)
-        return arcs, np.log10(np.divide(left, counts + left, out=np.ones(len(counts)), where=counts > 0))
+    def weights(self, counts: list[np.ndarray], n_words: int, n_tokens: int) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """(weights of the arcs, weights of the failure arcs) for the n-grams of each
+        length: as the last step into one, and as the state to leave."""
+        probability = (counts[0] + WORD_PRIOR) / (n_tokens + WORD_PRIOR * (n_words + 1))
+        arcs, failures = [np.log10(probability)], []
+        for k in range(1, len(counts)):
+            seen = counts[k - 1]
+            left = NEW_WORDS * seen**NEW_WORDS_GROWTH
+            failures.append(np.log10(np.divide(left, seen + left, out=np.ones(len(seen)), where=seen > 0)))
+            own = np.flatnonzero(counts[k])
+            place = self._example[k][own]
+            state, shorter = self.at[k - 1][place - 1], self.at[k - 1][place]
+            longer = np.zeros(len(counts[k]))
+            longer[own] = (counts[k][own] + left[state] * probability[shorter]) / (seen[state] + left[state])
+            probability = longer
+            arcs.append(np.log10(probability, out=np.full(len(longer), NO_ARC), where=longer > 0))
+        return arcs, failures
 
 
 def traverse(arcs: np.ndarray, failures: np.ndarray) -> float:
@@ -144,8 +157,8 @@ def text_blocks(docs: DataFrame) -> DataFrame:
             yield stored(held, size)
 
     def stored(held: list[pa.RecordBatch], size: int) -> pa.RecordBatch:
-        out = pa.BufferOutputStream()
-        with pa.ipc.new_stream(out, held[0].schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as stream:
+        out, packed = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 6))
+        with pa.ipc.new_stream(out, held[0].schema, options=packed) as stream:
             for batch in held:
                 stream.write_batch(batch)
         return pa.RecordBatch.from_arrays([pa.array([size]), pa.array([out.getvalue().to_pybytes()])],
@@ -176,18 +189,19 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = 3) -> DataFra
     shards = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(s << 64) // shards for s in range(1, shards)], np.uint64)
+        borders = np.array([(s << 64 - int(KEY_SHIFT)) // shards for s in range(1, shards)], np.uint64)
         for batch in batches:
             for block, documents in zip(batch.column(0), batch.column(1)):
                 table = rows_of(documents)
                 ngrams = Ngrams(table["text"], order)
-                counts = ngrams.counts(table["learn"].to_numpy())
-                cuts = np.searchsorted(ngrams.keys, borders)
-                parts = list(zip(np.split(ngrams.keys, cuts), np.split(counts, cuts)))
-                yield pa.RecordBatch.from_arrays([
-                    pa.array([block.as_py()] * shards), pa.array(range(shards)), pa.array([len(k) for k, _ in parts]),
-                    pa.array([squeeze(np.diff(k, prepend=np.uint64(0))) for k, _ in parts]),
-                    pa.array([squeeze(n) for _, n in parts])], ["block", "shard", "n", "keys", "counts"])
+                for k, (keys, counts) in enumerate(zip(ngrams.keys, ngrams.counts(table["learn"].to_numpy()))):
+                    cuts = np.searchsorted(keys, borders)
+                    parts = list(zip(np.split(keys, cuts), np.split(counts, cuts)))
+                    yield pa.RecordBatch.from_arrays([
+                        pa.array([block.as_py()] * shards), pa.array(range(k * shards, (k + 1) * shards)),
+                        pa.array([len(own) for own, _ in parts]),
+                        pa.array([squeeze(np.diff(own, prepend=np.uint64(0))) for own, _ in parts]),
+                        pa.array([squeeze(n) for _, n in parts])], ["block", "shard", "n", "keys", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
         sizes = asked["n"].to_pylist()
@@ -196,7 +210,7 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = 3) -> DataFra
         keys, which = np.unique(keys, return_inverse=True)
         totals = np.zeros(len(keys), np.int64)
         np.add.at(totals, which, counts)
-        words = totals[keys % 2 == 1]
+        words = totals * (asked["shard"][0].as_py() < shards)
         first = np.arange(len(sizes)) == 0  # a shard's sums stand in one of its rows
         return pa.table({"block": asked["block"], "shard": asked["shard"], "n": asked["n"],
                          "totals": [squeeze(t) for t in np.split(totals[which], np.cumsum(sizes)[:-1])],
@@ -212,15 +226,16 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = 3) -> DataFra
             for documents, parts in zip(batch.column(0), batch.column(1)):
                 table = rows_of(documents)
                 ngrams = Ngrams(table["text"], order)
-                counts = np.concatenate([unsqueeze(p["totals"], p["n"]) for p in parts.as_py()]).astype(np.int64)
+                totals = [unsqueeze(p["totals"], p["n"]) for p in parts.as_py()]
+                counts = [np.concatenate(totals[k : k + shards]).astype(np.int64) for k in range(0, len(totals), shards)]
                 arcs, failures = ngrams.weights(counts, n_words, n_tokens)
-                base, known = arcs[ngrams.at[0]], counts[ngrams.at[0]] > 0
                 scores, first = [], 1
                 for end in ngrams.ends:
-                    own, before = ngrams.at[:, first : end + 1], ngrams.at[:-1, first - 1 : end]
-                    # The root, which has no failure arc, comes first.
-                    scores.append((end + 1 - first, known[first : end + 1].sum(), n_tokens, base[first : end + 1].sum(),
-                                   traverse(arcs[own].T, np.vstack([np.zeros(end + 1 - first), failures[before]]).T)))
+                    own, before = slice(first, end + 1), slice(first - 1, end)
+                    words = ngrams.at[0][own]
+                    leave = [np.zeros(len(words)), *(f[at[before]] for f, at in zip(failures, ngrams.at))]  # never the root
+                    score = traverse(np.stack([a[at[own]] for a, at in zip(arcs, ngrams.at)], 1), np.stack(leave, 1))
+                    scores.append((len(words), (counts[0][words] > 0).sum(), n_tokens, arcs[0][words].sum(), score))
                     first = end + 1
                 found = [pa.array(c, t) for c, t in zip(zip(*scores), types)]
                 yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), *found], names)
