@@ -187,21 +187,21 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = 3) -> DataFra
     columns = docs.select("doc_id", F.coalesce(learn, F.lit(False)).alias("learn"), "text")
     blocks = rounds.keep(numbered(text_blocks(columns)))
     shards = max(1, (blocks.agg(F.sum("size")).first()[0] or 0) // SHARD_BYTES)
+    borders = np.array([(s << 64 - int(KEY_SHIFT)) // shards for s in range(1, shards)], np.uint64)
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        borders = np.array([(s << 64 - int(KEY_SHIFT)) // shards for s in range(1, shards)], np.uint64)
         for batch in batches:
             for block, documents in zip(batch.column(0), batch.column(1)):
-                table = rows_of(documents)
-                ngrams = Ngrams(table["text"], order)
-                for k, (keys, counts) in enumerate(zip(ngrams.keys, ngrams.counts(table["learn"].to_numpy()))):
-                    cuts = np.searchsorted(keys, borders)
-                    parts = list(zip(np.split(keys, cuts), np.split(counts, cuts)))
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array([block.as_py()] * shards), pa.array(range(k * shards, (k + 1) * shards)),
-                        pa.array([len(own) for own, _ in parts]),
-                        pa.array([squeeze(np.diff(own, prepend=np.uint64(0))) for own, _ in parts]),
-                        pa.array([squeeze(n) for _, n in parts])], ["block", "shard", "n", "keys", "counts"])
+                yield from questions(block.as_py(), rows_of(documents))  # a call of its own frees its arrays
+
+    def questions(block: int, table: pa.Table) -> Iterator[pa.RecordBatch]:
+        ngrams = Ngrams(table["text"], order)
+        for k, (keys, counts) in enumerate(zip(ngrams.keys, ngrams.counts(table["learn"].to_numpy()))):
+            cuts = np.searchsorted(keys, borders)
+            parts = zip(range(k * shards, (k + 1) * shards), np.split(keys, cuts), np.split(counts, cuts))
+            rows = [(block, shard, len(own), squeeze(np.diff(own, prepend=np.uint64(0))), squeeze(n))
+                    for shard, own, n in parts if len(own)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["block", "shard", "n", "keys", "counts"])
 
     def answer(asked: pa.Table) -> pa.Table:
         sizes = asked["n"].to_pylist()
@@ -224,21 +224,23 @@ def log_probabilities(docs: DataFrame, learn: Column, order: int = 3) -> DataFra
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for documents, parts in zip(batch.column(0), batch.column(1)):
-                table = rows_of(documents)
-                ngrams = Ngrams(table["text"], order)
-                totals = [unsqueeze(p["totals"], p["n"]) for p in parts.as_py()]
-                counts = [np.concatenate(totals[k : k + shards]).astype(np.int64) for k in range(0, len(totals), shards)]
-                arcs, failures = ngrams.weights(counts, n_words, n_tokens)
-                scores, first = [], 1
-                for end in ngrams.ends:
-                    own, before = slice(first, end + 1), slice(first - 1, end)
-                    words = ngrams.at[0][own]
-                    leave = [np.zeros(len(words)), *(f[at[before]] for f, at in zip(failures, ngrams.at))]  # never the root
-                    score = traverse(np.stack([a[at[own]] for a, at in zip(arcs, ngrams.at)], 1), np.stack(leave, 1))
-                    scores.append((len(words), (counts[0][words] > 0).sum(), n_tokens, arcs[0][words].sum(), score))
-                    first = end + 1
-                found = [pa.array(c, t) for c, t in zip(zip(*scores), types)]
-                yield pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), *found], names)
+                yield block_scores(rows_of(documents), parts.as_py())
+
+    def block_scores(table: pa.Table, parts: list[dict]) -> pa.RecordBatch:
+        ngrams = Ngrams(table["text"], order)
+        counts = [np.concatenate([unsqueeze(p["totals"], p["n"]) for p in parts if p["shard"] // shards == k])
+                  .astype(np.int64) for k in range(order)]
+        arcs, failures = ngrams.weights(counts, n_words, n_tokens)
+        scores, first = [], 1
+        for end in ngrams.ends:
+            own, before = slice(first, end + 1), slice(first - 1, end)
+            words = ngrams.at[0][own]
+            leave = [np.zeros(len(words)), *(f[at[before]] for f, at in zip(failures, ngrams.at))]  # never the root
+            score = traverse(np.stack([a[at[own]] for a, at in zip(arcs, ngrams.at)], 1), np.stack(leave, 1))
+            scores.append((len(words), (counts[0][words] > 0).sum(), n_tokens, arcs[0][words].sum(), score))
+            first = end + 1
+        found = [pa.array(c, t) for c, t in zip(zip(*scores), types)]
+        return pa.RecordBatch.from_arrays([table["doc_id"].combine_chunks(), *found], names)
 
     names = ["doc_id", "n_tokens", "n_known", "train_tokens", "base_score", "score"]
     types = [pa.int64()] * 3 + [pa.float64()] * 2
