@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firewatch.llm.bytespans import text_slices
+from firewatch.plans.workspace import Rounds
 
 #: Longest context in bytes; a context and the byte after it fit 32 bits.
 ORDER = 3
@@ -122,25 +123,41 @@ def gram_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy("lang", "gram").agg(F.sum("n").alias("n"))
 
 
+def tree_nodes(counts: DataFrame, max_nodes: int) -> DataFrame:
+    """(lang, level, gram, n): the context tree of each language.
+
+    Nodes of a level have ``level`` bytes of context. They are counted over all
+    text first; then a level keeps the largest number of its most frequent nodes that is within
+    ``max_nodes``, nodes with equal counts staying or going together.
+    """
+    level = F.explode(F.array(*[F.struct(F.lit(k).alias("level"), F.lit((1 << 8 * (k + 1)) - 1).cast("long").alias("mask"))
+                                for k in range(ORDER + 1)]))
+    nodes = counts.select("lang", "gram", "n", level.alias("l"))
+    nodes = nodes.groupBy("lang", "l.level", F.col("gram").bitwiseAND(F.col("l.mask")).alias("gram")).agg(F.sum("n").alias("n"))
+    by_count = Window.partitionBy("lang", "level").orderBy(F.desc("n"))
+    sizes = nodes.groupBy("lang", "level", "n").agg(F.count("*").alias("nodes"))
+    kept = sizes.withColumn("upto", F.sum("nodes").over(by_count)).where(F.col("upto") <= max_nodes)
+    least = kept.groupBy("lang", "level").agg(F.min("n").alias("least"))
+    return nodes.join(least, ["lang", "level"]).where("n >= least").drop("least")
+
+
 def fit_languages(docs: DataFrame, max_nodes: int = 250_000) -> LanguageModel:
     """Counts the contexts of every text with a language.
 
-    The tree of a language keeps its ``max_nodes`` most frequent leaves, which
+    The tree of a language keeps up to ``max_nodes`` nodes with contexts of each length, which
     bounds the model however much text it is learned from; counts are of all
     text. Rows with a null language or text are not learned from.
     """
-    counts = gram_counts(docs.select("lang", "text").where("lang is not null and text is not null"))
-    order = Window.partitionBy("lang").orderBy(F.desc("n"), "gram")
-    nodes = counts.withColumn("at", F.row_number().over(order)).where(F.col("at") <= max_nodes).drop("at").toPandas()
+    rounds = Rounds(docs.sparkSession, "languages")
+    counts = rounds.keep(gram_counts(docs.select("lang", "text").where("lang is not null and text is not null")))
+    nodes = tree_nodes(counts, max_nodes).toPandas()
     model = LanguageModel(sorted(nodes["lang"].unique()))
-    grams, at = np.unique(nodes["gram"].to_numpy(np.uint32), return_inverse=True)
-    table = np.zeros((len(grams), len(model.languages)))
-    table[at, np.searchsorted(np.array(model.languages, object), nodes["lang"].to_numpy(object))] = nodes["n"]
     for level in range(ORDER + 1):
-        short, group = np.unique(grams & np.uint32((1 << (8 * (level + 1))) - 1), return_inverse=True)
-        summed = np.zeros((len(short), len(model.languages)))
-        np.add.at(summed, group, table)
-        model.add_level(short, summed)
+        own = nodes[nodes["level"] == level]
+        grams, at = np.unique(own["gram"].to_numpy(np.uint32), return_inverse=True)
+        table = np.zeros((len(grams), len(model.languages)))
+        table[at, np.searchsorted(np.array(model.languages, object), own["lang"].to_numpy(object))] = own["n"]
+        model.add_level(grams, table)
     return model
 
 

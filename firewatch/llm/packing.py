@@ -10,6 +10,7 @@ Spark then hands the places out to the pieces.
 
 from __future__ import annotations
 
+import logging
 import os
 import string
 import unicodedata
@@ -23,11 +24,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from firewatch.llm.bytespans import text_slices
 from firewatch.llm.ranking import ranked
-from firewatch.plans.workspace import Rounds
+from firewatch.plans.workspace import Rounds, numbered
 
-#: Distinct words after which a worker forgets those it has encoded.
-MEMORY_WORDS = 1_000_000
+log = logging.getLogger(__name__)
+
+#: Memory for encoded words, after which a worker forgets them, and the longest word it keeps.
+MEMORY_BYTES, LONGEST_KEPT = 30 << 20, 64
+#: Memory that an encoded word takes beside its letters and ids.
+WORD_BYTES = 180
 #: ASCII characters that are neither letters, digits nor white space.
 MARKS = string.punctuation.encode()
 #: First character after the Latin letters.
@@ -49,7 +55,11 @@ class WordTokenizer:
         self._tokenizer = Tokenizer.from_file(path)
         self._model = self._tokenizer.model
         self._as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.forget()
+
+    def forget(self) -> None:
         self._ids: dict[bytes, bytes] = {}
+        self._held = 0
 
     def _encode_word(self, word: bytes) -> bytes:
         letters = word.rstrip(MARKS)
@@ -64,19 +74,22 @@ class WordTokenizer:
     def _encode(self, word: bytes) -> bytes:
         ids = self._ids.get(word)
         if ids is None:
-            ids = self._ids[word] = self._encode_word(word)
+            ids = self._encode_word(word)
+            if len(word) <= LONGEST_KEPT:
+                if self._held > MEMORY_BYTES:
+                    self.forget()
+                self._ids[word] = ids
+                self._held += len(word) + len(ids) + WORD_BYTES
         return ids
 
     def encode(self, text: bytes) -> bytes:
         """The ids of a text as unsigned 32-bit numbers."""
-        if len(self._ids) > MEMORY_WORDS:
-            self._ids.clear()
         return b"".join(map(self._encode, text.split()))
 
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of this worker, with the words it remembers."""
+    """The tokenizer of this worker."""
     return WordTokenizer(path)
 
 
@@ -91,18 +104,23 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
         for batch in batches:
-            rows, texts = [], []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
-                ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
-                texts.append(ids)
-                for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
-                    own = ids[first : first + 4 * capacity]
-                    rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own)))
-            columns = [pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * len(types), types)]
-            # Pieces follow one another, so their lengths say where each one's ids begin.
-            begins = np.concatenate([[0], np.cumsum(columns[3].to_numpy())]).astype(np.int32)
-            ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.frombuffer(b"".join(texts), np.int32)))
-            yield pa.RecordBatch.from_arrays([*columns, ids], names)
+            for first, _, offsets in text_slices(batch.column(1)):
+                yield cut_rows(tokenizer, batch.slice(first, len(offsets) - 1))
+        tokenizer.forget()
+
+    def cut_rows(tokenizer: WordTokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows, texts = [], []
+        for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
+            ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
+            texts.append(ids)
+            for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
+                own = ids[first : first + 4 * capacity]
+                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own)))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
+        # Pieces follow one another, so their lengths say where each one's ids begin.
+        begins = np.concatenate([[0], np.cumsum(columns[3].to_numpy())]).astype(np.int32)
+        ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.frombuffer(b"".join(texts), np.int32)))
+        return pa.RecordBatch.from_arrays([*columns, ids], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
     types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
@@ -168,13 +186,42 @@ def fillings(counts: np.ndarray, room: int, most_waste: int) -> Iterator[tuple[i
                     yield filling
 
 
+def best_fit(counts: np.ndarray, capacity: int) -> list[tuple[int, tuple[int, ...]]]:
+    """Puts each piece, longest first, into the fullest bin with room for it.
+
+    Returns (number of bins, lengths in each). Bins with equal contents are
+    filled together.
+    """
+    rooms: dict[int, list[tuple[int, tuple[int, ...]]]] = {capacity: [(int(counts.sum()), ())]}
+    for length in np.flatnonzero(counts)[::-1].tolist():
+        left = int(counts[length])
+        for room in sorted(r for r in rooms if r >= length):
+            fit, open_bins = room // length, rooms.pop(room)
+            while open_bins and left:
+                times, bin_ = open_bins.pop()
+                full = min(times, left // fit)
+                last = left - full * fit if full < times else 0  # fewer than fill another bin
+                for n, added in ((full, fit), (int(last > 0), last), (times - full - (last > 0), 0)):
+                    if n:
+                        target = rooms.setdefault(room - added * length, []) if added else open_bins
+                        target.append((n, bin_ + (length,) * added))
+                left -= full * fit + last
+            if open_bins:
+                rooms.setdefault(room, []).extend(open_bins)
+            if not left:
+                break
+    return [group for groups in rooms.values() for group in groups if group[1]]
+
+
 def pack_lengths(counts: np.ndarray, capacity: int, more_nodes: int = 2000) -> list[tuple[int, tuple[int, ...]]]:
     """(number of bins, lengths in each) for ``counts[length]`` pieces of each length.
 
-    Branch and bound: the first descent takes the fullest filling each time and
-    is the first solution. While it has more bins than the lower bound, the
-    search goes back to other fillings, pruning those that waste more than a
-    better solution could, for up to ``more_nodes`` further fillings.
+    Branch and bound: the first descent takes the fullest filling each time. It or
+    the best-fit packing, whichever has fewer bins, is the first solution. While
+    that has more bins than the lower bound, the search goes back to other
+    fillings, pruning those that waste more than a better solution could. It ends
+    after ``more_nodes`` further fillings, so a result above the lower bound
+    may have a bin too many.
     """
     counts, total = counts.astype(np.int64).copy(), int(counts @ np.arange(capacity + 1))
     least = fewest_bins(counts, capacity)
@@ -197,7 +244,10 @@ def pack_lengths(counts: np.ndarray, capacity: int, more_nodes: int = 2000) -> l
     stack: list[Iterator[tuple[int, tuple[int, ...]]]] = []
     while True:
         left = np.flatnonzero(counts)
-        if not len(left) and (best_bins is None or bins < best_bins):
+        if not len(left) and best_bins is None:
+            best = best_fit(counts_of(path, capacity), capacity)
+            best_bins = sum(times for times, _ in best)
+        if not len(left) and bins <= best_bins:
             best, best_bins = list(path), bins
         if best_bins is not None and (best_bins <= least or nodes <= 0):
             return best
@@ -225,6 +275,14 @@ def pack_lengths(counts: np.ndarray, capacity: int, more_nodes: int = 2000) -> l
         nodes -= best_bins is not None
 
 
+def counts_of(bins: list[tuple[int, tuple[int, ...]]], capacity: int) -> np.ndarray:
+    """The number of pieces of each length in the bins."""
+    counts = np.zeros(capacity + 1, np.int64)
+    for times, bin_ in bins:
+        np.add.at(counts, list(bin_), times)
+    return counts
+
+
 def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     """Adds ``sequence_id`` and ``offset`` to stored pieces with a ``length``.
 
@@ -244,6 +302,7 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             given[length] += times
             offset += length
         sequences += times
+    log.info("%d sequences, at least %d needed", sequences, fewest_bins(counts, capacity))
     places = np.array(sorted(places), np.int64).reshape(-1, 4)
     rank_bits = 44
     keys = (places[:, 0] << rank_bits) + places[:, 1]
@@ -265,6 +324,11 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Tokenises whole documents and packs them: one row per piece with its token ids and place."""
+    """Tokenises whole documents and packs them: one row per piece with its token ids and place.
+
+    Places are found from the lengths alone; the ids join them last.
+    """
     rounds = Rounds(docs.sparkSession, "packing")
-    return pack(rounds.keep(token_pieces(docs, tokenizer_path, capacity)), capacity)
+    pieces = rounds.keep(numbered(token_pieces(docs, tokenizer_path, capacity)))
+    places = pack(pieces.drop("ids"), capacity)
+    return places.join(pieces.select("_row", "ids"), "_row").drop("_row")

@@ -17,9 +17,9 @@ from tokenizers import Tokenizer
 from firewatch.llm import fingerprints as fp
 from firewatch.llm import maintext, simhash, warc
 from firewatch.llm.bytespans import IS_SPACE, SpanHasher, runs, text_slices
-from firewatch.llm.language import fit_languages, predict_languages
+from firewatch.llm.language import fit_languages, predict_languages, tree_nodes
 from firewatch.llm.mixing import fit_budget, mix_sources, mixed_documents
-from firewatch.llm.packing import WordTokenizer, fewest_bins, pack, pack_documents, pack_lengths
+from firewatch.llm.packing import WordTokenizer, best_fit, fewest_bins, pack, pack_documents, pack_lengths
 from firewatch.llm.quality import fit_quality, isotonic, statistics
 from firewatch.llm.ranking import ranked
 from firewatch.llm.scoring import kept, scored
@@ -235,6 +235,14 @@ def fewest_by_trial(items, capacity):
     return best
 
 
+def test_short_contexts_are_counted_before_rare_long_ones_go(spark):
+    rows = [("en", b"abcd", 5), ("en", b"bbcd", 1), ("en", b"cbcd", 1), ("en", b"xxxd", 3), ("fr", b"abcd", 2)]
+    table = spark.createDataFrame([(lang, int.from_bytes(g), n) for lang, g, n in rows], "lang string, gram long, n long")
+    got = {(r.lang, r.gram.to_bytes(r.level + 1)): r.n for r in tree_nodes(table, 2).collect()}
+    assert got == {("en", b"d"): 10, ("en", b"cd"): 7, ("en", b"xd"): 3, ("en", b"bcd"): 7, ("en", b"xxd"): 3, ("en", b"abcd"): 5,
+                   ("en", b"xxxd"): 3, ("fr", b"d"): 2, ("fr", b"cd"): 2, ("fr", b"bcd"): 2, ("fr", b"abcd"): 2}
+
+
 def test_packing_is_optimal_on_small_cases():
     rng = np.random.default_rng(8)
     for _ in range(150):
@@ -247,6 +255,22 @@ def test_packing_is_optimal_on_small_cases():
         assert fewest_bins(counts, capacity) <= sum(n for n, _ in bins) == fewest_by_trial(items, capacity)
 
 
+def test_packing_needs_no_more_bins_than_best_fit():
+    rng = np.random.default_rng(3)
+    for _ in range(100):
+        capacity = int(rng.integers(20, 200))
+        items = rng.integers(1, capacity + 1, rng.integers(1, 150))
+        counts, rooms = np.bincount(items, minlength=capacity + 1), []
+        for item in sorted(items.tolist(), reverse=True):
+            fits = [i for i, room in enumerate(rooms) if room >= item]
+            if fits:
+                rooms[min(fits, key=rooms.__getitem__)] -= item
+            else:
+                rooms.append(capacity - item)
+        assert sum(n for n, _ in best_fit(counts, capacity)) == len(rooms)
+        assert sum(n for n, _ in pack_lengths(counts, capacity)) <= len(rooms)
+
+
 def test_words_are_encoded_as_whole_texts_are():
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     texts = ["It's DON'T l'an x*** 12,5%", "a<|endoftext|>b <|ENDOFTEXT|>", "É é İ Σας ß ŉ ﬁ", "a\u0085b\x1cc “q”", "漢字", ""]
