@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firewatch.llm.htmltree import HIDDEN, Element, PageReader
+from firewatch.llm.htmltree import HIDDEN, Element, PageReader, chain_since, chained
 from firewatch.plans.workspace import Rounds
 
 #: Elements that are not part of an article by their meaning.
@@ -33,6 +33,12 @@ ASIDE_NAMES = {
     "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget",
 }
 
+#: Words that say nothing of their own beside one of those, as in "comment-list".
+FRAME_WORDS = {
+    "area", "articles", "bar", "block", "bottom", "box", "button", "buttons", "container", "content", "form", "icons", "inline",
+    "inner", "item", "items", "links", "list", "media", "posts", "section", "signup", "slot", "thread", "top", "unit", "wrapper",
+}
+
 #: Those of them that readers' comments have, and articles that are comments.
 COMMENT_NAMES = {"comment", "comments"}
 
@@ -43,18 +49,30 @@ MAIN_TAGS = {"article", "main"}
 JUDGED_TAGS = {"div", "section", "header", "ul", "ol", "dl", "table", "fieldset", "center", "details", "figure"}
 
 
+def is_named(element: Element, names: set[str], in_main: bool) -> bool:
+    """Whether a class, id or role of the element is one of these names.
+
+    One word of it is enough around an article. Within one, all its words must
+    fit: "share-buttons" does, but "share-prices" may be what the article is about.
+    """
+    if not element.names:
+        return False
+    if in_main:
+        return any(names.intersection(words) and (names | FRAME_WORDS).issuperset(words) for words in element.names)
+    return any(names.intersection(words) for words in element.names)
+
+
 def is_aside(element: Element, in_main: bool) -> bool:
     """Whether an element says that it isn't part of the article."""
     if element.tag in {"html", "body"}:
         return False
     if element.tag in MAIN_TAGS:
-        return bool(element.names & COMMENT_NAMES)
-    return element.tag in ASIDE_TAGS or bool(element.names & ASIDE_NAMES) or element.tag == "header" and not in_main
+        return is_named(element, COMMENT_NAMES, False)
+    return element.tag in ASIDE_TAGS or is_named(element, ASIDE_NAMES, in_main) or element.tag == "header" and not in_main
 
 
-def with_block(content: int, text: str) -> int:
-    """The code of an element's content after one more block."""
-    return zlib.crc32(text.encode("utf-8", "replace"), content)
+def text_code(text: str) -> int:
+    return zlib.crc32(text.encode("utf-8", "replace"))
 
 
 class _Styles(PageReader):
@@ -62,20 +80,31 @@ class _Styles(PageReader):
 
     def __init__(self) -> None:
         super().__init__()
-        self.found: list[tuple[str, int, int]] = []
+        self.found: list[tuple[int, int, int]] = []
+        #: (code, length) of all elements and of all blocks so far
+        self._elements = self._blocks = (0, 0)
 
     def opened(self, element: Element) -> None:
-        element.state = [0, 0]
-        for above in self.open[:-1]:
-            above.state[0] = zlib.crc32(element.tag.encode(), above.state[0])
+        self._elements = chained(self._elements[0], zlib.crc32(element.tag.encode("utf-8", "replace"))), self._elements[1] + 1
+        element.state = self._elements, self._blocks
 
     def closed(self, element: Element) -> None:
         if element.tag in JUDGED_TAGS:
-            self.found.append((element.style, *element.state))
+            now = zip((self._elements, self._blocks), element.state)
+            self.found.append((element.style, *(chain_since(code, n - old_n, old) for (code, n), (old, old_n) in now)))
 
     def block(self, text: str) -> None:
-        for element in self.open:
-            element.state[1] = with_block(element.state[1], text)
+        self._blocks = chained(self._blocks[0], text_code(text)), self._blocks[1] + 1
+
+
+class Aside:
+    """An open element that isn't part of the article around it, and the next such one around that."""
+
+    __slots__ = ("element", "above", "is_comment", "in_comment")
+
+    def __init__(self, element: Element, above: Aside | None):
+        self.element, self.above, self.is_comment = element, above, is_named(element, COMMENT_NAMES, False)
+        self.in_comment = above is not None and (above.is_comment or above.in_comment)
 
 
 class _MainText(PageReader):
@@ -86,61 +115,62 @@ class _MainText(PageReader):
     element with the most text of its own, and what encloses it is no aside.
     """
 
-    def __init__(self, template: dict[str, set[int]]) -> None:
+    def __init__(self, template: dict[int, set[int]]) -> None:
         super().__init__()
         self._template, self._hidden = template, 0
-        #: [element, its content so far, number of blocks before it]
-        self._judged: list[list] = []
-        self._asides: tuple[Element, ...] = ()
+        #: Code and number of all blocks read, and of the blocks kept.
+        self._read, self._n_read = 0, 0
+        self._aside: Aside | None = None
         self._mains: list[Element] = []
-        #: (text, innermost article or main element, asides around the text)
-        self._blocks: list[tuple[str, Element | None, tuple[Element, ...]]] = []
+        #: (text, innermost article or main element, innermost aside)
+        self._blocks: list[tuple[str, Element | None, Aside | None]] = []
 
     def opened(self, element: Element) -> None:
         self._hidden += element.tag in HIDDEN
-        if element.style in self._template:
-            self._judged.append([element, 0, len(self._blocks)])
-        aside = is_aside(element, bool(self._mains))
-        if aside:
-            self._asides += (element,)
+        if aside := is_aside(element, bool(self._mains)):
+            self._aside = Aside(element, self._aside)
         if element.tag in MAIN_TAGS:
             self._mains.append(element)
-        element.state = aside, self._asides
+        element.state = aside, self._aside, self._read, self._n_read, len(self._blocks)
 
     def closed(self, element: Element) -> None:
         self._hidden -= element.tag in HIDDEN
-        if self._judged and self._judged[-1][0] is element:
-            _, content, first = self._judged.pop()
-            if content in self._template[element.style]:
-                del self._blocks[first:]
-        if element.state[0]:
-            self._asides = self._asides[:-1]
+        aside, _, read, n_read, first = element.state
+        shared = self._template.get(element.style)
+        if shared and chain_since(self._read, self._n_read - n_read, read) in shared:
+            del self._blocks[first:]
+        if aside:
+            self._aside = self._aside.above
         if element.tag in MAIN_TAGS:
             self._mains.pop()
 
     def block(self, text: str) -> None:
-        for judged in self._judged:
-            judged[1] = with_block(judged[1], text)
+        self._read, self._n_read = chained(self._read, text_code(text)), self._n_read + 1
         if not self._hidden:
-            self._blocks.append((text, self._mains[-1] if self._mains else None, self._asides))
+            self._blocks.append((text, self._mains[-1] if self._mains else None, self._aside))
 
-    def _around_article(self) -> tuple[Element, ...]:
+    def _around_article(self) -> set[Aside | None]:
         """The asides that enclose the page's article; none if most text is outside such elements."""
         sizes: dict[Element | None, int] = {}
-        for text, main, asides in self._blocks:
-            is_comment = main and main.state[0] and any(e.names & COMMENT_NAMES for e in asides if e is not main)
-            if not is_comment and asides == (main.state[1] if main else ()):  # else it is in an aside within
+        for text, main, aside in self._blocks:
+            # A comment may be an article of its own within the comments.
+            is_comment = main and main.state[0] and aside.in_comment
+            if not is_comment and aside is (main.state[1] if main else None):  # else it is in an aside within
                 sizes[main] = sizes.get(main, 0) + len(text)
         article = max(sizes, key=sizes.get, default=None)
-        return article.state[1] if article else ()
+        around, aside = {None}, article.state[1] if article else None
+        while aside:
+            around.add(aside)
+            aside = aside.above
+        return around
 
     def text(self) -> str:
         around = self._around_article()
-        shown = [(text, main) for text, main, asides in self._blocks if asides == around[: len(asides)]]
+        shown = [(text, main) for text, main, aside in self._blocks if aside in around]
         return "\n".join([text for text, main in shown if main] or [text for text, _ in shown])
 
 
-def main_text(html: str | None, template: dict[str, set[int]] | None = None) -> str:
+def main_text(html: str | None, template: dict[int, set[int]] | None = None) -> str:
     """The article's blocks, one per line; empty if there are none.
 
     ``template`` has the contents to remove by the style of their branch. A page
@@ -172,11 +202,11 @@ def template_branches(pages: DataFrame, least_importance: float = 0.3, least_pag
                 page.read(html or "")
                 rows += [(host, style, kind, value, code) for style, *both in page.found for kind, value in enumerate(both)]
             columns = list(zip(*rows)) or [[]] * 5
-            types = [pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64()]
+            types = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
 
     names = ["host", "style", "kind", "value", "page"]
-    nodes = pages.select("host", "html").mapInArrow(collect, "host string, style string, kind int, value long, page long")
+    nodes = pages.select("host", "html").mapInArrow(collect, "host string, style long, kind int, value long, page long")
     counts = nodes.distinct().groupBy("host", "style", "kind", "value").agg(F.count("*").alias("n"))
     rounds = Rounds(pages.sparkSession, "styles")
     counts = rounds.keep(counts)
@@ -201,7 +231,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         for batch in batches:
             texts = []
             for html, branches in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist()):
-                template: dict[str, set[int]] = {}
+                template: dict[int, set[int]] = {}
                 for branch in branches or ():
                     template.setdefault(branch["style"], set()).add(branch["content"])
                 texts.append(main_text(html, template))

@@ -322,6 +322,28 @@ line {0}<p>Second<br>line<script>var a="</p>";</script></p><div class="comments"
 <div class="ad">Buy</div><footer>&copy; {0}</footer></body></html>"""
 
 
+@pytest.mark.parametrize("name", ["share-prices", "social-history", "notice-period", "promoted-officers"])
+def test_sections_of_an_article_may_be_named_after_their_subject(name):
+    for attribute in ("class", "id"):
+        page = f'<article><p>First</p><section {attribute}="{name}">Second</section><div {attribute}="share-buttons">Share</div></article>'
+        assert maintext.main_text(page) == "First\nSecond"
+
+
+def test_end_tags_may_be_left_out():
+    cells = '<table><tr><td class="sidebar"><p>Menu<td class="content"><p>The whole story<tr><td>More</table>'
+    assert maintext.main_text(cells) == "The whole story\nMore"
+    assert maintext.main_text("<p>one<div>two</div>three<ul><li>a<ul><li>b</ul><li>c</ul>") == "one\ntwo\nthree\na\nb\nc"
+    assert maintext.main_text('<dl><dt>a<dd class="ad"><p>b<dt>c</dl>') == "a\nc"
+
+
+def test_deep_pages_take_time_in_proportion():
+    deep = "<div>" * 50_000 + "<li>a</li>" * 50_000
+    assert maintext.main_text(deep) == "\n".join("a" * 50_000)
+    styles = maintext._Styles()
+    styles.read(deep)
+    assert len(styles.found) == 50_000
+
+
 def test_main_text_of_one_page():
     assert maintext.main_text(PAGE.format(1)) == "Title & more\nFirst bold line 1\nSecond line"
     assert maintext.main_text(None) == maintext.main_text("") == maintext.main_text("<p></p>") == ""
