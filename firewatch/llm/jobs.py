@@ -87,7 +87,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
     A checksum stands for the token ids of a piece.
     """
-    return pack_documents(table(spark, folder, "documents"), word_tokenizer_file(), capacity=2048).drop("ids")
+    return pack_documents(table(spark, folder, "documents"), word_tokenizer_file(), capacity=2048, with_ids=False)
 
 
 def word_tokenizer_file() -> str:

@@ -93,8 +93,33 @@ def word_tokenizer(path: str) -> WordTokenizer:
     return WordTokenizer(path)
 
 
+def squeezed_ids(ids: bytes) -> bytes:
+    """32-bit token ids in about 12 bits each: bytes of equal weight side by side, compressed."""
+    return pa.compress(np.frombuffer(ids, np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
+
+
+def with_token_ids(pieces: DataFrame) -> DataFrame:
+    """Pieces with their squeezed ``ids``, the last column, as an array of numbers."""
+
+    def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for first in range(0, len(whole), 1000):
+                batch = whole.slice(first, 1000)
+                sizes = batch.column("length").to_numpy()
+                planes = [np.frombuffer(pa.decompress(ids.as_py(), 4 * int(n), "zstd", asbytes=True), np.uint8).reshape(4, -1)
+                          for ids, n in zip(batch.column(batch.num_columns - 1), sizes)]
+                ids = np.ascontiguousarray(np.concatenate(planes, axis=1).T).reshape(-1).view(np.int32)
+                begins = pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32))
+                arrays = pa.ListArray.from_arrays(begins, pa.array(ids))
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], arrays], names)
+
+    names = pieces.columns
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields[:-1]]
+    return pieces.mapInArrow(expand, ", ".join([*types, "ids array<int>"]))
+
+
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, ids) of every piece.
+    """(doc_id, piece, start, length, ids_crc32, ids) of every piece, ``ids`` as from squeezed_ids.
 
     A document is its token ids and ``end_id``; a null text is empty. Only a
     document longer than ``capacity`` is cut, into full pieces and a last one.
@@ -109,22 +134,17 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
         tokenizer.forget()
 
     def cut_rows(tokenizer: WordTokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
-        rows, texts = [], []
+        rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
             ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
-            texts.append(ids)
             for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[first : first + 4 * capacity]
-                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own)))
-        columns = [pa.array(c, t) for c, t in zip(zip(*rows), types)]
-        # Pieces follow one another, so their lengths say where each one's ids begin.
-        begins = np.concatenate([[0], np.cumsum(columns[3].to_numpy())]).astype(np.int32)
-        ids = pa.ListArray.from_arrays(pa.array(begins), pa.array(np.frombuffer(b"".join(texts), np.int32)))
-        return pa.RecordBatch.from_arrays([*columns, ids], names)
+                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own), squeezed_ids(own)))
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>"
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -323,12 +343,15 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     return rows.mapInArrow(assign, ", ".join([*types, "sequence_id long", "offset long"]))
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048) -> DataFrame:
-    """Tokenises whole documents and packs them: one row per piece with its token ids and place.
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
+    """Tokenises whole documents and packs them: one row per piece with its place and, if wanted, its token ids.
 
     Places are found from the lengths alone; the ids join them last.
     """
     rounds = Rounds(docs.sparkSession, "packing")
-    pieces = rounds.keep(numbered(token_pieces(docs, tokenizer_path, capacity)))
+    pieces = numbered(token_pieces(docs, tokenizer_path, capacity))
+    pieces = rounds.keep(pieces if with_ids else pieces.drop("ids"))
     places = pack(pieces.drop("ids"), capacity)
-    return places.join(pieces.select("_row", "ids"), "_row").drop("_row")
+    if not with_ids:
+        return places.drop("_row")
+    return with_token_ids(places.join(pieces.select("_row", "ids"), "_row").drop("_row"))
