@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark import cloudpickle
 
 from firewatch.operators import frames as V
+from firewatch.operators.scenes import scene_catalog, split_scenes
 from firewatch.plans.workspace import new_workspace
 from firewatch.schemas import FRAME_KEY
 from firewatch.sources.tables import read_input
@@ -120,5 +121,13 @@ def video_detection_summary(spark: SparkSession, folder: str) -> DataFrame:
     return V.video_detection_summary(frames, detections)
 
 
+def video_scene_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The scenes of every video, with the sampled frames in them that show a
+    person or ice cream."""
+    frames = _t(spark, folder, "video_frames")
+    detections, _ = V.detect_labels(frames, _t(spark, folder, "frame_scores"), _t(spark, folder, "class_labels"))
+    return scene_catalog(split_scenes(frames), detections)
+
+
 def video_color_summary(spark: SparkSession, folder: str) -> DataFrame:
     return V.video_color_summary(detect_labels_and_color(spark, folder))

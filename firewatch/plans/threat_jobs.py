@@ -21,6 +21,8 @@ from firewatch.operators.flatten import blank_hour23_dates as blank_hour23
 from firewatch.operators.flatten import flatten_users
 from firewatch.operators.quality import split_valid, with_parsed_date
 from firewatch.plans import batch
+from firewatch.plans.compaction import append_bronze, compact_bronze
+from firewatch.plans.repair import repair_late_rows
 from firewatch.plans.workspace import new_workspace, use_utc
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS, EVENT_SCHEMA, HOURLY_GOLD_SCHEMA, SILVER_COLUMNS
 from firewatch.sources import landing as L
@@ -214,12 +216,13 @@ class _FailOnce:
             raise SimulatedCrash(f"stopped after appending {stage}, before the bookmark")
 
 
-def silver_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
+def _incremental_loads(spark: SparkSession, folder: str, name: str) -> tuple[batch.BatchLayout, DataFrame, DataFrame]:
     """Two incremental loads of the silver stages with bookmarks: first the
     history alone, then history plus landed rows, with the second load
-    failing once after its append and being retried."""
+    failing once after its append and being retried. Returns the tables, all
+    bronze rows and the devices."""
     events, lines, devices = load_inputs(spark, folder)
-    layout = batch.BatchLayout(new_workspace(spark, "silver_incremental_restart"))
+    layout = batch.BatchLayout(new_workspace(spark, name))
     history = history_bronze(events)
     batch.silver_validate_stage(spark, history, layout)
     batch.silver_enrich_stage(spark, devices, layout)
@@ -232,4 +235,30 @@ def silver_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
             stage(_FailOnce())
         except SimulatedCrash:
             stage(None)
+    return layout, full, devices
+
+
+def silver_incremental_restart(spark: SparkSession, folder: str) -> DataFrame:
+    """The enriched table after two loads, the second of which had to be retried."""
+    layout, _, _ = _incremental_loads(spark, folder, "silver_incremental_restart")
     return batch.read_enriched(spark, layout)
+
+
+def late_threat_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the late events that incremental loads skipped to all tables of the
+    batch job, and return the hours whose threat counts this corrects."""
+    layout, bronze, devices = _incremental_loads(spark, folder, "late_threat_repair")
+    batch.gold_stage(spark, layout)
+    return repair_late_rows(spark, bronze, devices, layout)
+
+
+def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Ingest history and landed files into one bronze table, merge its small
+    files, and return the rows and files of each hour."""
+    events, lines, _ = load_inputs(spark, folder)
+    ws = new_workspace(spark, "bronze_compaction")
+    layout = batch.BatchLayout(ws)
+    append_bronze(history_bronze(events), layout)
+    L.stage_landing_files(lines, f"{ws}/landing")
+    ingest_available(spark, f"{ws}/landing", layout.bronze, layout.landing_errors, layout.bronze_checkpoint)
+    return compact_bronze(spark, layout)
