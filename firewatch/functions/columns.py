@@ -59,9 +59,10 @@ def is_json_object(text: Column | str) -> Column:
     error."""
     text = F.col(text) if isinstance(text, str) else text
     listed = F.from_json(
-        F.concat(F.lit("["), text, F.lit("]")), "array<struct<_any: string>>", {"allowSingleQuotes": "false"}
+        F.concat(F.lit("["), text, F.lit("]")), "array<struct<_any: string>>",
+        {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
     )
-    return F.coalesce(F.trim(text).startswith("{") & (F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (F.size(listed) == 1) & listed[0].isNotNull(), F.lit(False))
 
 
 def is_suspicious(description: Column | str) -> Column:

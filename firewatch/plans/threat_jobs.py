@@ -252,6 +252,18 @@ def late_threat_repair(spark: SparkSession, folder: str) -> DataFrame:
     return repair_late_rows(spark, bronze, devices, layout)
 
 
+def enriched_schema_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the history and then landed events that name their sensor's build,
+    a column that the stored tables gain; return the enriched table."""
+    events, lines, devices = load_inputs(spark, folder)
+    layout = batch.BatchLayout(new_workspace(spark, "enriched_schema_growth"))
+    batch.append_load(spark, history_bronze(events), devices, layout, "history")
+    build = F.get_json_object("value", "$.sensor_build")
+    landed = L.good_events(lines, extra=["value"]).withColumn("sensor_build", build).drop("value")
+    batch.append_load(spark, landed, devices, layout, "landed")
+    return batch.read_enriched(spark, layout)
+
+
 def bronze_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Ingest history and landed files into one bronze table, merge its small
     files, and return the rows and files of each hour."""

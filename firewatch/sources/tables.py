@@ -39,6 +39,29 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def added_columns(spark: SparkSession, path: str) -> list[T.StructField]:
+    """Columns that a stored table gained after it was first written, oldest first."""
+    notes = f"{path}_added_columns"
+    if not table_exists(spark, notes):
+        return []
+    rows = spark.read.parquet(notes).groupBy("name").agg(F.min_by("type", "at").alias("type"), F.min("at").alias("at"))
+    return [T.StructField(r["name"], T.DataType.fromDDL(r["type"])) for r in rows.orderBy("at", "name").collect()]
+
+
+def with_added_columns(df: DataFrame, path: str, known: list[str]) -> DataFrame:
+    """``df`` with its ``known`` columns first and then those that the table at ``path`` gains by it.
+
+    New columns are noted beside the table, so that reading it needs no look
+    into every file. A column keeps the type it came with first.
+    """
+    before = {f.name: f.dataType for f in added_columns(df.sparkSession, path)}
+    more = [f for f in df.schema.fields if f.name not in known]
+    if new := [(f.name, f.dataType.simpleString()) for f in more if f.name not in before]:
+        rows = df.sparkSession.createDataFrame(new, "name string, type string").withColumn("at", F.current_timestamp())
+        rows.coalesce(1).write.mode("append").parquet(f"{path}_added_columns")
+    return df.select(*known, *[F.col(f.name).cast(before.get(f.name, f.dataType)) for f in more])
+
+
 def _rebalanced(df: DataFrame, by: list[str]) -> DataFrame:
     """Rows clustered by the partition columns, so each partition folder gets
     few, evenly sized files. The explicit count (the session's shuffle

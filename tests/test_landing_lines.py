@@ -11,9 +11,10 @@ from firewatch.sources.landing import parse_event_lines
 from firewatch.streaming.bronze import ingest_available
 from firewatch.streaming.pipeline import StreamLayout, landing_schema, parse_objects, read_stream_table, run_streaming_pipeline
 
-GOOD = ['{"source_port": 5}', ' {"source_port": 6, "x": {"y": [1]}} ', "{}"]
+GOOD = ['{"source_port": 5}', ' {"source_port": 6, "x": {"y": [1]}} ', "{}", '\t\r{"source_port": 7}\t']
 BAD = ['{"source_port": 5} {"source_port": 6}', '{"source_port": 5}}', "{'source_port': 5}", '[{"source_port": 5}]',
-       '{"source_port": 5}, {"source_port": 6}', '{"source_port": 5', "", "7", '{"source_port": 5} x']
+       '{"source_port": 5}, {"source_port": 6}', '{"source_port": 5', "", "7", '{"source_port": 5} x', '{"x": NaN}',
+       '{"x": [-Infinity]}']
 
 
 @pytest.fixture
