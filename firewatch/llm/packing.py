@@ -31,7 +31,7 @@ from firewatch.plans.workspace import Rounds, numbered
 log = logging.getLogger(__name__)
 
 #: Memory for encoded words, after which a worker forgets them, and the longest word it keeps.
-MEMORY_BYTES, LONGEST_KEPT = 30 << 20, 64
+MEMORY_BYTES, LONGEST_KEPT = 60 << 20, 64
 #: Memory that an encoded word takes beside its letters and ids.
 WORD_BYTES = 180
 #: ASCII characters that are neither letters, digits nor white space.
@@ -118,8 +118,8 @@ def with_token_ids(pieces: DataFrame) -> DataFrame:
     return pieces.mapInArrow(expand, ", ".join([*types, "ids array<int>"]))
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, ids) of every piece, ``ids`` as from squeezed_ids.
+def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+    """(doc_id, piece, start, length, ids_crc32, ids) of every piece, ``ids`` as from squeezed_ids, or null unless wanted.
 
     A document is its token ids and ``end_id``; a null text is empty. Only a
     document longer than ``capacity`` is cut, into full pieces and a last one.
@@ -139,7 +139,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: in
             ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
             for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[first : first + 4 * capacity]
-                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own), squeezed_ids(own)))
+                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own), squeezed_ids(own) if with_ids else None))
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
@@ -349,7 +349,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, w
     Places are found from the lengths alone; the ids join them last.
     """
     rounds = Rounds(docs.sparkSession, "packing")
-    pieces = numbered(token_pieces(docs, tokenizer_path, capacity))
+    pieces = numbered(token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids))
     pieces = rounds.keep(pieces if with_ids else pieces.drop("ids"))
     places = pack(pieces.drop("ids"), capacity)
     if not with_ids:
