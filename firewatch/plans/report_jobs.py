@@ -6,21 +6,26 @@ landed line, parsed as the ingest parses them."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from firewatch.operators import devices as D
 from firewatch.operators import graph as G
-from firewatch.operators import patterns, proximity
+from firewatch.operators import forecast, patterns, period_users, proximity
 from firewatch.operators import reports as R
 from firewatch.operators import sketches as S
-from firewatch.operators.flatten import flatten_users_outer
-from firewatch.operators.quality import failure_counts, split_valid
-from firewatch.plans.threat_jobs import load_inputs, bronze_rows, flattened_rows
+from firewatch.operators.flatten import flatten_users, flatten_users_outer
+from firewatch.operators.quality import failure_counts, split_valid, with_parsed_date
+from firewatch.plans.threat_jobs import bronze_rows, flattened_rows, history_bronze, load_inputs
 from firewatch.plans.workspace import checkpoint_root, new_workspace
 from firewatch.sources import landing as L
 from firewatch.streaming.pipeline import StreamLayout, landing_schema, parse_objects, with_event_time
 
+# The stored event history ends before this instant.
+HISTORY_END = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+
 
 def _silver(spark: SparkSession, folder: str) -> DataFrame:
     valid, _ = split_valid(flattened_rows(spark, folder))
@@ -188,3 +193,21 @@ def traffic_anomaly_detector(spark: SparkSession, folder: str) -> DataFrame:
     new = L.good_events(lines, extra=["file_name", "line_no"])
     keep = ["file_name", "line_no", "source_ip", "timestamp", "bytes", "packets"]
     return score_traffic(events, new, keep)
+
+
+def distinct_users_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct users per location and hour, day, week and month, counted from
+    stored hourly sets to which the history and then the landed rows are added."""
+    events, lines, _ = load_inputs(spark, folder)
+    store = new_workspace(spark, "distinct_users_any_period")
+    for load in (history_bronze(events), L.good_events(lines)):
+        valid, _ = split_valid(with_parsed_date(flatten_users(load)))
+        period_users.add_users(valid, store)
+    return period_users.users_by_period(spark, store)
+
+
+def hourly_threat_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicious events to expect at each site in every hour of the week after
+    the history ends, and how the week before would have been forecast."""
+    events, _, _ = load_inputs(spark, folder)
+    return forecast.forecast_with_review(forecast.site_threats(events), HISTORY_END)

@@ -8,15 +8,17 @@
   sliding every 15 minutes.
 * ``source_sessions`` - each source address's activity sessions, split by ten
   quiet minutes.
+* ``break_in_alerts`` - connections that a host opens just after a suspicious
+  event named it, joined from two streams.
 
-The last two keep every row, however late, so they run in complete mode and
+Block rates and sessions keep every row, however late, so they run in complete mode and
 replace their result table on every micro-batch (``foreachBatch`` overwrite is
 idempotent, so a replayed batch writes the same table).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firewatch.functions.columns import event_digest, is_suspicious
@@ -84,6 +86,37 @@ def source_sessions(events: DataFrame, gap_minutes: int = 10) -> DataFrame:
     )
 
 
+def break_in_alerts(events: DataFrame, flows: DataFrame, minutes: int = 10, delay: str | None = None) -> DataFrame:
+    """Allowed connections opened at most ``minutes`` after a suspicious event
+    of the same source address, once for each such event time.
+
+    Either stream may come first, and rows may be late by any time: by default
+    all are remembered. With a ``delay`` such as ``"2 days"``, rows later than
+    that are left out and what can't match any more is forgotten.
+
+    Rows meet by address and time slot, so a busy address is spread over tasks.
+    """
+    reports = events.filter(
+        is_suspicious("threat_description") & F.col("source_ip").isNotNull() & F.col("timestamp").isNotNull()
+    ).select("source_ip", F.col("timestamp").alias("reported_at"))
+    opened = flows.filter("action = 'ALLOW' and source_ip is not null and started_at is not null")
+    if delay:
+        reports, opened = reports.withWatermark("reported_at", delay), opened.withWatermark("started_at", delay)
+
+    def slot(time: str) -> Column:
+        return F.floor(F.unix_seconds(time) / (minutes * 60))
+
+    # A connection falls into the slot of its report or the next one.
+    reports = reports.dropDuplicates(["source_ip", "reported_at"]).select(
+        F.col("source_ip").alias("reported_ip"), "reported_at",
+        F.explode(F.array(slot("reported_at"), slot("reported_at") + 1)).alias("reported_slot"))
+    return reports.join(
+        opened.withColumn("slot", slot("started_at")),
+        F.expr(f"""reported_ip = source_ip and reported_slot = slot and started_at > reported_at
+                   and started_at <= reported_at + interval {minutes} minutes"""),
+    ).select("source_ip", "reported_at", "flow_id", "started_at", "destination_ip", "destination_port", "bytes")
+
+
 def run_append(df: DataFrame, path: str, checkpoint: str) -> None:
     """Drain the stream into an append-only Parquet table, then stop."""
     q = (

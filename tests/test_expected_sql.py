@@ -4,11 +4,11 @@ SQL over the same tables."""
 import pytest
 
 from compare import duckdb_views, same_rows
-from firewatch.plans import frame_jobs, report_jobs, stream_jobs, threat_jobs
+from firewatch.plans import frame_jobs, host_jobs, report_jobs, stream_jobs, threat_jobs
 from firewatch.plans.expected_sql import ORACLE_SQL
 
 JOBS = {}
-for module in (threat_jobs, report_jobs, frame_jobs, stream_jobs):
+for module in (threat_jobs, report_jobs, frame_jobs, stream_jobs, host_jobs):
     for name in ORACLE_SQL:
         if hasattr(module, name):
             JOBS[name] = getattr(module, name)
