@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from firewatch.llm.bytespans import SpanHasher, rows_of_bytes, runs, text_slices
 
 IDENTITY_LANES = 8  # of 64 bits
-LIKENESS_LANES = 256  # of 16 bits
+LIKENESS_LANES = 256  # of 32 bits
 WINDOW_BYTES = 12
 #: Texts whose lanes a worker holds at once.
 ROWS = 500
@@ -36,7 +36,7 @@ def fingerprint_arrays(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     one, has all lanes zero.
     """
     identity = np.zeros((len(texts), IDENTITY_LANES), np.uint64)
-    likeness = np.zeros((len(texts), LIKENESS_LANES), np.uint16)
+    likeness = np.zeros((len(texts), LIKENESS_LANES), np.uint32)
     for first, data, offsets in text_slices(texts):
         start, end, row = runs(data != 10, offsets)
         if not len(start):
@@ -52,7 +52,7 @@ def fingerprint_arrays(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         sign = 1.0 - 2.0 * (hashes >> np.uint64(63)).astype(float)
         n = len(offsets) - 1
         sums = np.bincount(lane, sign, minlength=n * LIKENESS_LANES).astype(np.int64)
-        likeness[first : first + n] += sums.reshape(n, -1).astype(np.uint16)
+        likeness[first : first + n] += sums.reshape(n, -1).astype(np.uint32)
     return identity, likeness
 
 
@@ -63,7 +63,7 @@ def encode(identity: np.ndarray, likeness: np.ndarray) -> list[str]:
 
 def decode(fingerprint: str) -> tuple[np.ndarray, np.ndarray]:
     raw = base64.b64decode(fingerprint)
-    return np.frombuffer(raw, "<u8", IDENTITY_LANES), np.frombuffer(raw, "<u2", LIKENESS_LANES, 8 * IDENTITY_LANES)
+    return np.frombuffer(raw, "<u8", IDENTITY_LANES), np.frombuffer(raw, "<u4", LIKENESS_LANES, 8 * IDENTITY_LANES)
 
 
 def insert(fingerprint: str, added: str) -> str:
@@ -83,7 +83,7 @@ def likeness_of(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
     Equal lanes give 1, also for two empty texts.
     """
-    size = lambda lanes: (lanes.view(np.int16).astype(float) ** 2).sum(axis=1)
+    size = lambda lanes: (lanes.view(np.int32).astype(float) ** 2).sum(axis=1)
     apart, together = size(a - b), size(a) + size(b)
     return np.clip(1 - apart / np.maximum(together, 1), 0, 1)
 

@@ -2,7 +2,7 @@
 
 For each archived response two records are made: a metadata record with the
 server's headers and facts about the page, and a conversion record with its
-plain text. Both refer to the response they come from and keep its address,
+plain text, if it has any. Both refer to the response they come from and keep its address,
 date and payload digest, so a text can be traced back to the bytes it came from.
 """
 
@@ -12,6 +12,7 @@ import base64
 import hashlib
 import re
 import uuid
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -50,6 +51,49 @@ def read_record(record: bytes) -> tuple[dict[str, str], bytes]:
     return headers, rest[: int(length)] if length.isdigit() else rest
 
 
+def _without_chunks(body: bytes) -> bytes:
+    """The content of a body sent in chunks; a cut-off one gives what is there."""
+    parts, at = [], 0
+    while size := re.compile(rb"(?:\r?\n)?([0-9a-fA-F]{1,15})[ \t]*(?:;[^\n]*)?\r?\n").match(body, at):
+        at = size.end() + int(size[1], 16)
+        parts.append(body[size.end() : at])
+        if at == size.end():
+            break
+    return b"".join(parts) if parts else body
+
+
+def _inflated(body: bytes, window: int) -> bytes:
+    """Decompressed content, of all parts that follow each other; a damaged one gives what is there."""
+    parts = []
+    while body:
+        reader = zlib.decompressobj(window)
+        try:
+            parts.append(reader.decompress(body))
+        except zlib.error:
+            break
+        body = reader.unused_data
+    return b"".join(parts)
+
+
+def sent_content(payload: bytes, server: dict[str, str]) -> bytes | None:
+    """The payload without the encodings that the server's headers name, or None
+    where one isn't known. Crawlers may have removed them already."""
+    if "chunked" in server.get("transfer-encoding", "").lower():
+        payload = _without_chunks(payload)
+    for coding in reversed(re.findall(r"[\w-]+", server.get("content-encoding", "").lower())):
+        if coding in ("gzip", "x-gzip"):
+            payload = _inflated(payload, 31) if payload[:2] == b"\x1f\x8b" else payload
+        elif coding == "deflate":
+            payload = _inflated(payload, 15) or _inflated(payload, -15) or payload
+        elif coding != "identity":
+            return None
+    return payload
+
+
+def is_text(content_type: str) -> bool:
+    return re.match(r"\s*(text/|application/([\w.-]+\+)?(xml|json|xhtml|javascript))", content_type, re.I) is not None
+
+
 class _PlainText(PageReader):
     def __init__(self) -> None:
         super().__init__()
@@ -76,7 +120,8 @@ def plain_text(payload: bytes, content_type: str) -> str:
 def derive(response: bytes | None) -> list[tuple[str, str, dict[str, str], bytes]]:
     """(type, id, headers, content) of the records made from one response record.
 
-    Ids follow from the response's id, so a rerun makes the same ones. Anything
+    Content that isn't text, or is encoded in an unknown way, has no conversion
+    record. Ids follow from the response's id, so a rerun makes the same ones. Anything
     but a response record with an id gives none.
     """
     headers, content = read_record(response or b"")
@@ -89,12 +134,17 @@ def derive(response: bytes | None) -> list[tuple[str, str, dict[str, str], bytes
     for name, key in (("WARC-Target-URI", "warc-target-uri"), ("WARC-Date", "warc-date")):
         linked |= {name: headers[key]} if key in headers else {}
     payload_digest = headers.get("warc-payload-digest") or digest(payload)
-    text = plain_text(payload, server.get("content-type", "text/html"))
+    content_type = server.get("content-type") or "text/html"
+    readable = sent_content(payload, server) if is_text(content_type) else None
+    text = None if readable is None else plain_text(readable, content_type)
     facts = {"http-status": (status.split() + ["", ""])[1], "payload-digest": payload_digest,
-             "payload-length": str(len(payload)), "text-length": str(len(text))}
+             "payload-length": str(len(payload))}
+    facts |= {} if text is None else {"text-length": str(len(text))}
     fields = "".join(f"{k}: {v}\r\n" for k, v in (facts | {f"http-header-{k}": v for k, v in server.items()}).items())
     out = []
     for kind, content_type, body in (("metadata", "application/warc-fields", fields), ("conversion", "text/plain; charset=utf-8", text)):
+        if body is None:
+            continue
         record_id = f"<urn:uuid:{uuid.uuid5(uuid.NAMESPACE_URL, f'{source} {kind}')}>"
         own = {"WARC-Type": kind, "WARC-Record-ID": record_id, **linked, "Content-Type": content_type}
         if kind == "conversion":
@@ -104,21 +154,22 @@ def derive(response: bytes | None) -> list[tuple[str, str, dict[str, str], bytes
 
 
 def derive_records(responses: DataFrame, record_column: str = "record") -> DataFrame:
-    """Two rows for each response: a metadata and a conversion record.
+    """Rows for each response: a metadata record and, for text, a conversion record.
 
     Columns: those of ``responses`` except the record, then ``record_type``,
     ``record_id``, ``refers_to``, ``target_uri``, ``payload_digest``, ``content``
     and ``record``, the whole record in archive format. Concatenated, the
-    records are a valid archive file. ``responses`` must not use these names.
+    records are a valid archive file. Columns of ``responses`` that have one of
+    these names give way to the new ones.
     """
-    at = responses.columns.index(record_column)
-    rest = [f for f in responses.schema.fields if f.name != record_column]
     added = ["record_type", "record_id", "refers_to", "target_uri", "payload_digest", "content"]
+    rest = [f for f in responses.schema.fields if f.name not in (record_column, *added, "record")]
+    responses = responses.select(record_column, *(f"`{f.name}`" for f in rest))
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, sources = [], []
-            for i, response in enumerate(batch.column(at).to_pylist()):
+            for i, response in enumerate(batch.column(0).to_pylist()):
                 for kind, record_id, headers, content in derive(response):
                     source_digest = headers.get("WARC-Source-Payload-Digest")
                     rows.append((kind, record_id, headers["WARC-Refers-To"], headers.get("WARC-Target-URI"), source_digest,
