@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firewatch.operators import spread
+from firewatch.operators import beacons, spread
 from firewatch.plans.workspace import new_workspace, use_utc
 from firewatch.sources import landing as L
 from firewatch.sources.tables import read_input
@@ -19,6 +19,12 @@ def threat_spread(spark: SparkSession, folder: str) -> DataFrame:
     return spread.threat_spread(L.good_events(read_input(spark, folder, "fw_landing")), read_input(spark, folder, "fw_flows"))
 
 
+def beacon_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Hosts that contact an address at regular intervals."""
+    use_utc(spark)
+    return beacons.beacon_contacts(read_input(spark, folder, "fw_flows"))
+
+
 def live_break_in_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream landed lines and connections, and keep an alert for each
     connection that a host opened within ten minutes of a threat report."""
