@@ -10,16 +10,25 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from firewatch.llm.ranking import ranked
-from firewatch.plans.workspace import Rounds, numbered
+from firewatch.llm.ranking import chunk_of, ranked
+from firewatch.plans.workspace import Rounds
 
 WEIGHTS = (5, 2, 1)
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def _size() -> Column:
+    return F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
+
+
+def _order(keys: tuple[str, ...], seed: int) -> Column:
+    """The order in which documents of equal length are chosen."""
+    return F.struct(F.xxhash64(*keys, F.lit(seed)), *keys)
+
+
 def closest_subset(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
     """How many items of each length make the largest sum within ``budget``.
 
@@ -105,8 +114,17 @@ def mix_sources(
     ``keys`` name the columns that tell rows apart; ``doc_id`` must be one.
     """
     rounds = Rounds(docs.sparkSession, "mixing")
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = rounds.keep(docs.select(*keys, "source", size.alias("size")))
+    rows, _ = _chosen(docs, share, most, seed, keys, rounds)
+    times = F.col("times") + (F.col("rank") < F.col("extra")).cast("int")
+    return rows.select(*keys, "size", "source_size", "target", times.alias("times"))
+
+
+def _chosen(
+    docs: DataFrame, share: float, most: float, seed: int, keys: tuple[str, ...], rounds: Rounds
+) -> tuple[DataFrame, DataFrame]:
+    """Every document with its ``rank`` among the ``n`` of its source and length, of
+    which the mix takes all ``times`` times and the first ``extra`` once more; and the sources."""
+    sizes = rounds.keep(docs.select(*keys, "source", _size().alias("size")))
     by_length = rounds.keep(sizes.groupBy("source", "size").agg(F.count("*").alias("n")))
     sources = by_length.groupBy("source").agg(F.sum(F.col("size") * F.col("n")).alias("source_size"))
     sources = rounds.keep(source_targets(sources, share, most))
@@ -126,19 +144,27 @@ def mix_sources(
     plans = rounds.keep(named.groupBy("source_no").applyInPandas(plan, schema))
     placed = sizes.join(sources.select("source", "source_no"), sizes["source"].eqNullSafe(sources["source"]))
     rows = placed.select(*keys, "source_no", "size").join(plans, ["source_no", "size"])
-    rows = ranked(rows, ["source_no", "size"], "n", F.struct(F.xxhash64("doc_id", F.lit(seed)), "doc_id"))
-    times = F.col("times") + (F.col("rank") < F.col("extra")).cast("int")
-    return rows.select(*keys, "size", "source_size", "target", times.alias("times"))
+    return ranked(rows, ["source_no", "size"], "n", _order(keys, seed)), sources
 
 
 def mixed_documents(docs: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """The documents of the mix, each as often as it is taken.
 
-    Rows are told apart also where their ids are null or repeated.
+    Each source and length has a last document that is taken once more, and every
+    document is compared with it, so texts stay where they are. Rows equal in id
+    and text are taken alike, also where ids are null.
     """
     rounds = Rounds(docs.sparkSession, "mixed")
-    rows = rounds.keep(numbered(docs))
-    mix = mix_sources(rows, share, most, seed, ("doc_id", "_row"))
-    times = rounds.keep(mix.where("times > 0").select("_row", F.col("times").alias("_times")))
-    repeated = rows.join(times, "_row").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times"))))
-    return repeated.select(docs.columns)
+    keys = ("doc_id", "_text")
+    rows = docs.withColumn("_text", F.xxhash64("text"))
+    chosen, sources = _chosen(rows, share, most, seed, keys, rounds)
+    place = F.struct(chunk_of(_order(keys, seed), "_n"), _order(keys, seed))
+    cuts = rounds.keep(
+        chosen.withColumnRenamed("n", "_n").groupBy(F.col("source_no").alias("_source_no"), F.col("size").alias("_size"))
+        .agg(F.first("_n").alias("_n"), F.first("times").alias("_times"),
+             F.max(F.when(F.col("rank") < F.col("extra"), place)).alias("_last")))
+    named = sources.select(F.col("source").alias("_source"), F.col("source_no").alias("_source_no"))
+    placed = rows.withColumn("_size", _size()).join(named, F.col("source").eqNullSafe(F.col("_source")))
+    times = F.col("_times") + F.coalesce((place <= F.col("_last")).cast("int"), F.lit(0))
+    taken = placed.join(cuts, ["_source_no", "_size"]).withColumn("_times", times).where("_times > 0")
+    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(docs.columns)

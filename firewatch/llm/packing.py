@@ -21,12 +21,12 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from firewatch.llm.bytespans import text_slices
 from firewatch.llm.ranking import ranked
-from firewatch.plans.workspace import Rounds, numbered
+from firewatch.plans.workspace import Rounds
 
 log = logging.getLogger(__name__)
 
@@ -119,32 +119,36 @@ def with_token_ids(pieces: DataFrame) -> DataFrame:
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int = 0, with_ids: bool = True) -> DataFrame:
-    """(doc_id, piece, start, length, ids_crc32, ids) of every piece, ``ids`` as from squeezed_ids, or null unless wanted.
+    """(doc_id, piece, start, length, ids_crc32, nth, ids) of every piece, ``ids`` as from squeezed_ids, or null unless wanted.
 
     A document is its token ids and ``end_id``; a null text is empty. Only a
     document longer than ``capacity`` is cut, into full pieces and a last one.
+    ``nth`` numbers the pieces of one length within a partition, from 0.
     ``tokenizer_path`` must exist on every worker.
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_path)
+        tokenizer, seen = word_tokenizer(tokenizer_path), [0] * (capacity + 1)
         for batch in batches:
             for first, _, offsets in text_slices(batch.column(1)):
-                yield cut_rows(tokenizer, batch.slice(first, len(offsets) - 1))
+                yield cut_rows(tokenizer, batch.slice(first, len(offsets) - 1), seen)
         tokenizer.forget()
 
-    def cut_rows(tokenizer: WordTokenizer, batch: pa.RecordBatch) -> pa.RecordBatch:
+    def cut_rows(tokenizer: WordTokenizer, batch: pa.RecordBatch, seen: list[int]) -> pa.RecordBatch:
         rows = []
         for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).cast(pa.large_binary())):
             ids = tokenizer.encode(text.as_py() or b"") + array("I", [end_id]).tobytes()
             for piece, first in enumerate(range(0, len(ids), 4 * capacity)):
                 own = ids[first : first + 4 * capacity]
-                rows.append((doc_id, piece, first // 4, len(own) // 4, zlib.crc32(own), squeezed_ids(own) if with_ids else None))
+                length = len(own) // 4
+                squeezed = squeezed_ids(own) if with_ids else None
+                rows.append((doc_id, piece, first // 4, length, zlib.crc32(own), seen[length], squeezed))
+                seen[length] += 1
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids"]
-    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, ids binary"
+    names = ["doc_id", "piece", "start", "length", "ids_crc32", "nth", "ids"]
+    types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.binary()]
+    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, nth long, ids binary"
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
@@ -310,8 +314,19 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
     ``piece``; repeated pieces get places of their own. Lengths are from 1 to
     ``capacity``.
     """
+    sizes = pieces.groupBy("length").agg(F.count("*").alias("_size"))  # one row per length
+    rows = ranked(pieces.join(F.broadcast(sizes), "length").select(*pieces.columns, "_size"), ["length"], "_size",
+                  F.struct(F.xxhash64("doc_id", "piece"), "doc_id", "piece"))
+    return with_places(rows.select(*pieces.columns, "rank"), sizes, capacity)
+
+
+def with_places(ranked_pieces: DataFrame, sizes: DataFrame, capacity: int) -> DataFrame:
+    """Replaces ``rank``, the last column, by ``sequence_id`` and ``offset``.
+
+    Pieces of one ``length`` have ranks from 0; ``sizes`` tells how many there are.
+    """
     counts = np.zeros(capacity + 1, np.int64)
-    for length, n in pieces.groupBy("length").count().collect():  # one row per length
+    for length, n in sizes.select("length", "_size").collect():
         counts[length] = n
     # Each place of a pattern takes a run of ranks among the pieces of its length.
     places, given, sequences = [], np.zeros(capacity + 1, np.int64), 0
@@ -335,23 +350,28 @@ def pack(pieces: DataFrame, capacity: int) -> DataFrame:
             kept = [batch.column(c) for c in names[:-2]]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(sequence), pa.array(place[:, 3])], names)
 
-    names = [*pieces.columns, "sequence_id", "offset"]
-    by_length = F.array(*[F.lit(int(n)) for n in counts])
-    rows = ranked(pieces.withColumn("_size", by_length[F.col("length").cast("int")]), ["length"], "_size",
-                  F.struct(F.xxhash64("doc_id", "piece"), "doc_id", "piece"))
-    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in pieces.schema.fields]
-    return rows.mapInArrow(assign, ", ".join([*types, "sequence_id long", "offset long"]))
+    names = [*ranked_pieces.columns[:-1], "sequence_id", "offset"]
+    types = [f"`{f.name}` {f.dataType.simpleString()}" for f in ranked_pieces.schema.fields[:-1]]
+    return ranked_pieces.mapInArrow(assign, ", ".join([*types, "sequence_id long", "offset long"]))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, with_ids: bool = True) -> DataFrame:
     """Tokenises whole documents and packs them: one row per piece with its place and, if wanted, its token ids.
 
-    Places are found from the lengths alone; the ids join them last.
+    Pieces are numbered while they are cut. A piece's rank among those of its
+    length is this number after all of earlier partitions, so only one count per
+    partition and length is shuffled, and token ids stay where they are.
     """
     rounds = Rounds(docs.sparkSession, "packing")
-    pieces = numbered(token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids))
+    pieces = token_pieces(docs, tokenizer_path, capacity, with_ids=with_ids).withColumn("_part", F.spark_partition_id())
     pieces = rounds.keep(pieces if with_ids else pieces.drop("ids"))
-    places = pack(pieces.drop("ids"), capacity)
+    before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    tally = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
+    starts = rounds.keep(tally.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))))
+    sizes = starts.groupBy("length").agg(F.sum("_n").alias("_size"))
+    kept = [c for c in pieces.columns if c not in ("nth", "_part")]
+    rows = pieces.join(starts, ["length", "_part"]).select(*kept, (F.col("_start") + F.col("nth")).alias("rank"))
+    places = with_places(rows, sizes, capacity)
     if not with_ids:
-        return places.drop("_row")
-    return with_token_ids(places.join(pieces.select("_row", "ids"), "_row").drop("_row"))
+        return places
+    return with_token_ids(places.select(*[c for c in places.columns if c != "ids"], "ids"))

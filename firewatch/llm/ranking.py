@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 CHUNK_ROWS = 1000
 
 
+def chunk_of(order: Column, size: str) -> Column:
+    """The chunk of a row whose group has as many rows as the column ``size`` tells."""
+    return F.pmod(F.xxhash64(order), F.ceil(F.col(size) / CHUNK_ROWS))
+
+
 def ranked(rows: DataFrame, keys: list[str], size: str, order: Column) -> DataFrame:
     """Adds ``rank``, from 0, among the rows with equal ``keys``.
 
@@ -17,8 +22,7 @@ def ranked(rows: DataFrame, keys: list[str], size: str, order: Column) -> DataFr
     is its place in its chunk after all rows of the chunks before. Keys must
     not be null.
     """
-    chunks = F.ceil(F.col(size) / CHUNK_ROWS)
-    rows = rows.withColumn("_order", order).withColumn("_chunk", F.pmod(F.xxhash64("_order"), chunks))
+    rows = rows.withColumn("_order", order).withColumn("_chunk", chunk_of(F.col("_order"), size))
     counts = rows.where(F.col(size) > CHUNK_ROWS).groupBy(*keys, "_chunk").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*keys, "_chunk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
