@@ -367,8 +367,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, w
     pieces = rounds.keep(pieces if with_ids else pieces.drop("ids"))
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     tally = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
-    starts = rounds.keep(tally.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0))))
-    sizes = starts.groupBy("length").agg(F.sum("_n").alias("_size"))
+    starts = tally.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    sizes = tally.groupBy("length").agg(F.sum("_n").alias("_size"))
     kept = [c for c in pieces.columns if c not in ("nth", "_part")]
     rows = pieces.join(starts, ["length", "_part"]).select(*kept, (F.col("_start") + F.col("nth")).alias("rank"))
     places = with_places(rows, sizes, capacity)
