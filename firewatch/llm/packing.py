@@ -36,6 +36,8 @@ MEMORY_BYTES, LONGEST_KEPT = 60 << 20, 64
 WORD_BYTES = 180
 #: ASCII characters that are neither letters, digits nor white space.
 MARKS = string.punctuation.encode()
+#: Counts of pieces, at about 20 bytes each, that are sent to all executors; more are joined by a shuffle.
+MOST_SENT = 1_000_000
 #: First character after the Latin letters.
 LATIN_END = "\u0250"
 
@@ -369,6 +371,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, w
     tally = pieces.groupBy("length", "_part").agg(F.count("*").alias("_n"))
     starts = tally.withColumn("_start", F.coalesce(F.sum("_n").over(before), F.lit(0)))
     sizes = tally.groupBy("length").agg(F.sum("_n").alias("_size"))
+    starts = F.broadcast(starts) if tally.count() <= MOST_SENT else starts
     kept = [c for c in pieces.columns if c not in ("nth", "_part")]
     rows = pieces.join(starts, ["length", "_part"]).select(*kept, (F.col("_start") + F.col("nth")).alias("rank"))
     places = with_places(rows, sizes, capacity)
