@@ -7,7 +7,7 @@ from firewatch.functions.columns import duration_seconds
 from firewatch.operators.models import predict_threat_level, train_threat_level_model
 from firewatch.operators.reports import landing_extra_keys
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS
-from firewatch.sources.landing import parse_event_lines
+from firewatch.sources.landing import parse_event_lines, stage_landing_files
 from firewatch.streaming.bronze import ingest_available
 from firewatch.streaming.pipeline import StreamLayout, landing_schema, parse_objects, read_stream_table, run_streaming_pipeline
 
@@ -44,6 +44,20 @@ def test_ingest_stores_good_and_bad_lines_once(spark, tmp_path):
     assert spark.read.parquet(f"{out}/errors").count() == 4
 
 
+def test_ingest_appends_one_file_an_hour_however_many_files_landed(spark, tmp_path):
+    rows = [(f"day/f{i}", n, f'{{"timestamp": "2024-06-01T0{n}:00:00Z", "source_port": {i}}}') for i in range(5) for n in (2, 1)]
+    lines = spark.createDataFrame(rows, "file_name string, line_no int, value string")
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    stage_landing_files(lines, landing)
+    files = [f.read_text().splitlines() for f in (tmp_path / "landing").iterdir() if not f.name.startswith(".")]
+    assert sorted(files) == [[v for _, _, v in sorted(rows) if f'"source_port": {i}}}' in v] for i in range(5)]
+    assert ingest_available(spark, landing, f"{out}/bronze", f"{out}/errors", f"{out}/checkpoint", max_files=2) == 3
+    stage_landing_files(lines.limit(2), landing)
+    ingest_available(spark, landing, f"{out}/bronze", f"{out}/errors", f"{out}/checkpoint", max_files=2)
+    stored = spark.read.parquet(f"{out}/bronze")
+    assert stored.count() == 12 and len(stored.inputFiles()) == 4
+
+
 def test_streaming_job_counts_drops_and_keeps_new_keys(spark, tmp_path):
     landing, root = tmp_path / "landing", str(tmp_path / "tables")
     landing.mkdir()
