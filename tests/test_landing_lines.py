@@ -1,11 +1,14 @@
 """Which landed lines count as complete events. All lines are made up, some deliberately broken."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
 from firewatch.functions.columns import duration_seconds
 from firewatch.operators.models import predict_threat_level, train_threat_level_model
 from firewatch.operators.reports import landing_extra_keys
+from firewatch.plans.stream_jobs import streaming_dedup_events
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS
 from firewatch.sources.landing import parse_event_lines, stage_landing_files
 from firewatch.streaming.bronze import ingest_available
@@ -89,3 +92,14 @@ def test_classifier_takes_any_number_of_values(spark):
     model = train_threat_level_model(history)
     got = predict_threat_level(model, history, ["threat_level"])
     assert got.filter("threat_level = predicted_level").count() == 3000
+
+
+def test_dedup_takes_many_small_files_together(spark, tmp_path):
+    lines = spark.range(101).selectExpr("concat('f', id) as file_name", "1 as line_no", "current_timestamp() as landed_at",
+                                        "'{\"source_port\": 5}' as value")
+    for table in ("fw_landing", "fw_events", "fw_devices"):
+        lines.coalesce(1).write.parquet(f"{tmp_path}/{table}.parquet")
+    kept = streaming_dedup_events(spark, str(tmp_path))
+    assert kept.count() == 1
+    commits = Path(kept.inputFiles()[0].removeprefix("file://")).parents[1] / "checkpoint" / "commits"
+    assert [f.name for f in commits.iterdir() if f.name.isdigit()] == ["0"]
