@@ -3,9 +3,10 @@
 import datetime as dt
 import random
 
+import numpy as np
 import pytest
 
-from firewatch.operators.beacons import BEATS, beacon_contacts
+from firewatch.operators.beacons import BEATS, _Connections, beacon_contacts, find_beats
 
 START = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
 
@@ -58,3 +59,13 @@ def test_finds_beacons_alone_that_meet_all_conditions(spark, traffic):
 
 def test_no_connections(spark):
     assert beacon_contacts(spark.createDataFrame([], "started_at timestamp, source_ip string, destination_ip string")).isEmpty()
+
+
+def test_compares_many_candidates_at_once(monkeypatch):
+    """Sparse random traffic looks regular at many places; none of them is tried alone."""
+    rng, calls = random.Random(5), []
+    fit = _Connections.fit
+    monkeypatch.setattr(_Connections, "fit", lambda self, first, period: calls.append(len(first)) or fit(self, first, period))
+    times = np.sort(noise(rng, 200, 160 * 60))
+    assert find_beats(times, np.ones(200, int), 60, 240) is None
+    assert sum(calls) > 10 and len(calls) == 1
