@@ -1,5 +1,5 @@
 from firewatch.streaming.bronze import ingest_available
-from firewatch.streaming.drain import LISTING_TASKS, drain
+from firewatch.streaming.drain import FEW_TASKS, LISTING_TASKS, drain
 from firewatch.streaming.pipeline import StreamLayout, landing_schema
 
 
@@ -16,6 +16,16 @@ def test_ingest_gathers_small_files_in_one_task_and_restores_settings(spark, tmp
     assert spark.read.parquet(f"{out}/errors").count() == 60
 
 
+def test_few_landed_files_are_looked_up_without_a_job(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for i in range(60):
+        (tmp_path / "landing" / f"f{i}").write_text("{}\n")
+    stream = spark.readStream.text(f"{tmp_path}/landing").writeStream.option("checkpointLocation", f"{tmp_path}/state")
+    query = drain(spark, stream.format("noop"), settings=FEW_TASKS)
+    status = spark.sparkContext.statusTracker()
+    assert len(status.getJobIdsForGroup(str(query.runId))) == 1
+
+
 def test_files_are_looked_up_in_no_more_tasks_than_run_at_once(spark, tmp_path):
     spark.range(3).write.parquet(f"{tmp_path}/in")
     seen, before = [], spark.conf.get(LISTING_TASKS)
