@@ -10,7 +10,7 @@ from firewatch.operators.models import predict_threat_level, train_threat_level_
 from firewatch.operators.reports import landing_extra_keys
 from firewatch.plans.stream_jobs import streaming_dedup_events
 from firewatch.schemas import BRONZE_SCHEMA, EVENT_COLUMNS
-from firewatch.sources.landing import parse_event_lines, stage_landing_files
+from firewatch.sources.landing import good_events, parse_event_lines, stage_landing_files
 from firewatch.streaming.bronze import ingest_available
 from firewatch.streaming.pipeline import StreamLayout, landing_schema, parse_objects, read_stream_table, run_streaming_pipeline
 
@@ -103,3 +103,10 @@ def test_dedup_takes_many_small_files_together(spark, tmp_path):
     assert kept.count() == 1
     commits = Path(kept.inputFiles()[0].removeprefix("file://")).parents[1] / "checkpoint" / "commits"
     assert [f.name for f in commits.iterdir() if f.name.isdigit()] == ["0"]
+
+
+def test_each_line_is_parsed_once_for_its_fields_and_once_for_its_shape(spark):
+    lines = spark.createDataFrame([('{"source_port": 1}',), ("none",), (None,)], "value string")
+    plan = good_events(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 2
+    assert [r.source_port for r in good_events(lines).collect()] == [1]
