@@ -6,6 +6,7 @@ All texts are made up for the tests.
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +25,7 @@ from firewatch.llm.quality import fit_quality, isotonic, statistics
 from firewatch.llm.ranking import ranked
 from firewatch.llm.scoring import kept, scored
 from firewatch.llm.search import top_k, whole_numbers
-from firewatch.llm.toxicity import fit_toxicity
+from firewatch.llm.toxicity import fit_toxicity, word_features
 
 ODD_TEXTS = [None, "", " ", "\n\n", "a", "é ß 漢字", "x" * 3_000_000, "same same", "same same"]
 SCHEMA = "doc_id long, text string, lang string, source string, score string"
@@ -403,3 +404,19 @@ def test_derived_records_link_back_and_read_again(spark):
     assert headers["warc-block-digest"] == warc.digest(content)
     facts = next(r.content for r in got if r.page_id == 1 and r.record_type == "metadata")
     assert "http-header-server: demo" in facts and "http-status: 200" in facts
+
+
+def test_hashing_words_and_windows_takes_little_memory():
+    texts = pa.array(["a few words of made-up text " * 80] * 2000)
+    fp.fingerprint_arrays(texts[:1]), list(word_features(texts[:1]))
+
+    def peak(work):
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    assert peak(lambda: [len(features[3]) for features in word_features(texts)]) < 50e6
+    assert peak(lambda: [fp.fingerprint_arrays(texts.slice(i, fp.ROWS)) for i in range(0, len(texts), fp.ROWS)]) < 50e6
