@@ -6,6 +6,7 @@ import random
 import pytest
 
 from firewatch.operators.spread import threat_spread
+from firewatch.plans.workspace import Rounds
 from firewatch.schemas import SUSPICIOUS
 from firewatch.streaming.live import break_in_alerts, run_append
 
@@ -83,3 +84,17 @@ def test_alerts_survive_a_restart_and_any_order(spark, tmp_path):
     run()
     got = [(r.flow_id, (r.reported_at.astimezone(dt.timezone.utc) - START).seconds) for r in spark.read.parquet(f"{tmp_path}/out").collect()]
     assert sorted(got) == [(1, 0), (1, 30), (2, 30), (5, 0), (5, 30)]
+
+
+def test_a_round_stores_only_the_hosts_it_changes(spark, monkeypatch):
+    stored, keep = [], Rounds.keep
+
+    def counted(self, df):
+        out = keep(self, df)
+        stored.append(out.count())
+        return out
+
+    monkeypatch.setattr(Rounds, "keep", counted)
+    chain = [(i, i + 1, f"h{i}", f"h{i + 1}") for i in range(8)]
+    assert len(spread(spark, [(0, "h0")], chain)) == 8
+    assert max(stored[1:]) == 1
