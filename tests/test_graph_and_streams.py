@@ -7,6 +7,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from firewatch.operators import graph as Gr
+from firewatch.plans.workspace import Rounds
 from firewatch.schemas import EVENT_COLUMNS, EVENT_SCHEMA
 from firewatch.sources.landing import with_time_partitions
 from firewatch.streaming import live
@@ -43,6 +44,21 @@ def test_components_match_union_find(spark):
     assert got == want
 
 
+def test_edges_within_a_component_are_read_once(spark, monkeypatch):
+    edges, keep = [], Rounds.keep
+
+    def counted(self, df):
+        out = keep(self, df)
+        if out.columns == ["src", "dst"]:
+            edges.append(out.count())
+        return out
+
+    monkeypatch.setattr(Rounds, "keep", counted)
+    path = spark.range(40).selectExpr("id as src", "id + 1 as dst")
+    assert {r.component for r in Gr.components(path).collect()} == {0}
+    assert edges == [40, 0]
+
+
 def test_host_rank_matches_power_iteration(spark):
     edges = [("a", "b"), ("b", "c"), ("c", "a"), ("a", "c"), ("d", "a"), ("b", "b")]
     df = _events(spark, [(s, d, i, "ALLOW", "FW1", 1) for i, (s, d) in enumerate(edges)])
